@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import sales
+from mercato.operators import catalog, grouping, orders, sales, search, sets, text, windows
 from mercato.shop import Shop
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -54,3 +54,68 @@ featured_products = on_shop(sales.featured_products, k=8)
 top_sellers = on_shop(sales.top_sellers, k=5)
 recent_orders = on_shop(sales.recent_orders, k=8)
 orders_page = on_shop(sales.orders_page, page=1, page_size=50)
+
+# Catalog lookups and storefront.
+top_priced_products = on_shop(catalog.top_priced_products, k=5)
+distinct_states = on_shop(catalog.distinct_states)
+products_in_price_range = on_shop(catalog.products_in_price_range, lo=50, hi=100, pattern="pro")
+shipments_not_returned = on_shop(catalog.shipments_not_returned)
+list_categories = on_shop(catalog.list_categories)
+product_stock = on_shop(catalog.product_stock, product_id=7)
+product_detail = on_shop(catalog.product_detail)
+product_listing = on_shop(catalog.product_listing)
+search_products = on_shop(catalog.search_products, query="gear", sort="price_asc", page=1, page_size=12)
+related_products = on_shop(catalog.related_products, k=4)
+products_by_category = on_shop(catalog.products_by_category, category_id=3)
+price_index = on_shop(catalog.price_index, k=5)
+priciest_per_category = on_shop(catalog.priciest_per_category)
+never_ordered_products = on_shop(catalog.never_ordered_products)
+product_order_counts = on_shop(catalog.product_order_counts)
+same_price_pairs = on_shop(catalog.same_price_pairs)
+category_warehouse_grid = on_shop(catalog.category_warehouse_grid)
+
+# Orders and payments state.
+orders_with_names = on_shop(orders.orders_with_names)
+order_details = on_shop(orders.order_details)
+customer_order_coverage = on_shop(orders.customer_order_coverage)
+active_customers = on_shop(orders.active_customers, as_of=AS_OF)
+unpaid_orders = on_shop(orders.unpaid_orders)
+shipped_unpaid = on_shop(orders.shipped_unpaid)
+shipped_unsettled_payments = on_shop(orders.shipped_unsettled_payments)
+customer_orders = on_shop(orders.customer_orders, customer_id=1)
+customer_orders_with_log = on_shop(orders.customer_orders_with_log, customer_id=1)
+customer_order_counts = on_shop(orders.customer_order_counts)
+seller_order_counts = on_shop(orders.seller_order_counts)
+
+# Aggregations, grouping sets and pivots.
+order_line_stats = on_shop(grouping.order_line_stats)
+categories_above_average = on_shop(grouping.categories_above_average)
+order_status_counts = on_shop(grouping.order_status_counts)
+price_bands = on_shop(grouping.price_bands)
+monthly_orders_rollup = on_shop(grouping.monthly_orders_rollup)
+category_status_rollup = on_shop(grouping.category_status_rollup)
+state_status_cube = on_shop(grouping.state_status_cube)
+payment_status_pivot = on_shop(grouping.payment_status_pivot)
+monthly_status_pivot = on_shop(grouping.monthly_status_pivot)
+payment_status_counts = on_shop(grouping.payment_status_counts)
+duplicate_customers = on_shop(grouping.duplicate_customers)
+duplicate_seller_names = on_shop(grouping.duplicate_seller_names)
+
+# Windows.
+price_ranks = on_shop(windows.price_ranks)
+running_revenue = on_shop(windows.running_revenue)
+moving_avg_revenue = on_shop(windows.moving_avg_revenue, n=7)
+revenue_day_over_day = on_shop(windows.revenue_day_over_day)
+first_last_order = on_shop(windows.first_last_order)
+product_category_share = on_shop(windows.product_category_share)
+
+# Sets, scalars and text search.
+names_union = on_shop(sets.names_union)
+states_intersect = on_shop(sets.states_intersect)
+products_except = on_shop(sets.products_except)
+product_name_parts = on_shop(text.product_name_parts)
+clean_seller_names = on_shop(text.clean_seller_names)
+order_date_parts = on_shop(text.order_date_parts)
+order_age = on_shop(text.order_age, as_of=AS_OF)
+fulltext_search = on_shop(search.fulltext_search, query="gear", k=10)
+term_postings = on_shop(search.product_term_postings)
