@@ -11,8 +11,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import catalog, grouping, orders, sales, search, sets, text, windows
+from mercato.operators import catalog, compare, daily, grouping, orders, quality, sales, search, sets, text, windows
+from mercato.operators.changes import Applied, checkout, keys, parties
+from mercato.operators.changes import catalog as catalog_changes
+from mercato.operators.changes import orders as order_changes
+from mercato.plans import close, dashboard, requests, sql
+from mercato.plans import feeds as feed_plans
+from mercato.session import scratch_path
 from mercato.shop import Shop
+from mercato.sources import snapshots, tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -119,3 +126,81 @@ order_date_parts = on_shop(text.order_date_parts)
 order_age = on_shop(text.order_age, as_of=AS_OF)
 fulltext_search = on_shop(search.fulltext_search, query="gear", k=10)
 term_postings = on_shop(search.product_term_postings)
+
+
+def outcome_of(fn: Callable[..., Applied], **params) -> Job:
+    """A job that applies one kind of request to the shop at ``path`` and returns the per-request outcome."""
+
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return fn(Shop.read(spark, path), **params).outcome
+
+    job.__name__ = fn.__name__
+    job.__qualname__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+# Quality and comparison.
+validate_constraints = on_shop(quality.validate_constraints, as_of=AS_OF)
+quality_audit = on_shop(quality.quality_audit, as_of=AS_OF)
+orphan_counts = on_shop(quality.orphan_counts)
+line_total_mismatches = on_shop(quality.line_total_mismatches)
+below_cost_products = on_shop(quality.below_cost_products)
+
+
+def normalize_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog with every cell in canonical comparable form."""
+    return compare.normalize_cells(Shop.read(spark, path).products)
+
+
+# Daily snapshot, key maintenance.
+daily_sales_rollup = on_shop(daily.daily_sales_rollup)
+insert_missing = on_shop(keys.payments_with_requested, as_of=AS_OF)
+assign_ids = on_shop(parties.assign_customer_ids)
+
+# Batch changes: one outcome row per request.
+add_customers = outcome_of(parties.add_customers)
+remove_customers = outcome_of(parties.remove_customers)
+add_sellers = outcome_of(parties.add_sellers)
+remove_sellers = outcome_of(parties.remove_sellers)
+add_products = outcome_of(catalog_changes.add_products)
+update_products = outcome_of(catalog_changes.update_products)
+remove_products = outcome_of(catalog_changes.remove_products)
+add_inventory = outcome_of(catalog_changes.add_inventory, as_of=AS_OF)
+remove_inventory = outcome_of(catalog_changes.remove_inventory)
+set_stock = outcome_of(catalog_changes.set_stock, as_of=AS_OF)
+restock_products = outcome_of(catalog_changes.restock_products, as_of=AS_OF)
+add_orders = outcome_of(order_changes.add_orders, as_of=AS_OF)
+add_order_items = outcome_of(order_changes.add_order_items)
+mark_cancelled = outcome_of(order_changes.mark_cancelled)
+record_payments = outcome_of(order_changes.record_payments, as_of=AS_OF)
+add_shippings = outcome_of(order_changes.add_shippings, as_of=AS_OF)
+record_returns = outcome_of(order_changes.record_returns, as_of=AS_OF)
+cancel_orders = outcome_of(order_changes.cancel_orders, as_of=AS_OF)
+place_orders = outcome_of(checkout.place_orders, as_of=AS_OF)
+
+
+def bulk_load(spark: SparkSession, path: str) -> DataFrame:
+    """Store the nine tables of ``path`` unchanged in a fresh folder and report their row counts."""
+    return tables.bulk_load(spark, path, scratch_path(spark, "bulk-load"))
+
+
+def materialize_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Store daily paid revenue in a fresh snapshot folder and read it back."""
+    return snapshots.materialize_daily_revenue(Shop.read(spark, path), scratch_path(spark, "daily-revenue"))
+
+
+# Plans over several operators.
+dashboard_refresh = dashboard.dashboard_refresh
+nightly_close = close.nightly_close
+sql_query = sql.run_sql_query
+sql_table_functions = sql.sql_table_functions
+apply_requests = requests.apply_requests
+order_audit_log = feed_plans.order_audit_log
+customer_order_counters = feed_plans.customer_order_counters
+category_sales_ledger = feed_plans.category_sales_ledger
+guard_negative_stock = feed_plans.guard_negative_stock
+advance_paid_orders = feed_plans.advance_paid_orders
+feed_derivations = feed_plans.feed_derivations
+merge_order_changes = feed_plans.merge_order_changes
+merge_line_changes = feed_plans.merge_line_changes

@@ -92,3 +92,30 @@ def ntiles(df: DataFrame, order: Sequence[Column], tiles: int, by: Sequence[str]
     """NTILE(tiles) in ``order`` within ``by`` groups, without a single-task window."""
     numbered = row_numbers(df, order, by=by, name="_rk_row", partitions=partitions, with_group_size="_rk_size")
     return numbered.withColumn(name, tile_of(F.col("_rk_row"), F.col("_rk_size"), tiles)).drop("_rk_row", "_rk_size")
+
+
+def running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, Column], by: Sequence[str] = (),
+                 partitions: int | None = None) -> DataFrame:
+    """Add running totals (this row included) in ``order`` within ``by`` groups.
+
+    Each range partition computes its own running totals, per group, with a
+    window over the rows of that partition only; the totals of earlier
+    partitions of the same group are then added.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
+    pinned = pin(df.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id()))
+    local = Window.partitionBy(_PART, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = pinned
+    for name, value in sums.items():
+        summed = summed.withColumn(f"_rs_{name}", value).withColumn(name, F.sum(f"_rs_{name}").over(local))
+    totals = summed.groupBy(_PART, *by).agg(*[F.sum(f"_rs_{name}").alias(f"_tot_{name}") for name in sums])
+    before = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    for name in sums:
+        totals = totals.withColumn(f"_off_{name}", F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)))
+    totals = totals.drop(*[f"_tot_{name}" for name in sums])
+    out = null_safe_join(summed, totals, [_PART, *by])
+    for name in sums:
+        out = out.withColumn(name, F.col(name) + F.col(f"_off_{name}"))
+    return out.drop(_PART, *[f"_rs_{name}" for name in sums], *[f"_off_{name}" for name in sums])

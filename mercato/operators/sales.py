@@ -34,8 +34,9 @@ def order_lines(shop: Shop) -> DataFrame:
 
 def weighted_paid_lines(shop: Shop) -> DataFrame:
     """Lines of orders with a completed payment, with ``weight`` = completed payments of the order."""
-    return (order_lines(shop).join(completed_payment_counts(shop.payments), "order_id")
-            .withColumnRenamed("paid_count", "weight"))
+    return shop.derived("weighted_paid_lines", lambda: (
+        order_lines(shop).join(completed_payment_counts(shop.payments), "order_id")
+        .withColumnRenamed("paid_count", "weight")))
 
 
 def weighted_lines_any_payment(shop: Shop) -> DataFrame:

@@ -27,6 +27,7 @@ class Shop:
                  loader: Callable[[str], DataFrame] | None = None):
         self._tables: dict[str, DataFrame] = dict(tables or {})
         self._loader = loader
+        self._derived: dict[str, DataFrame] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, stored_names: Mapping[str, str] | None = None) -> Shop:
@@ -48,11 +49,21 @@ class Shop:
         return self._tables[name]
 
     def replace(self, **tables: DataFrame) -> Shop:
-        """A shop with some tables swapped; the others are shared."""
+        """A shop with some tables swapped; the others are shared, derived tables are not."""
         out = Shop(self._tables, self._loader)
         out._tables.update(tables)
         return out
 
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table derived from this shop's tables, built once per shop."""
+        if name not in self._derived:
+            self._derived[name] = build()
+        return self._derived[name]
+
+    def keep_derived(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (for example a pinned copy) as the derived table ``name`` from now on."""
+        self._derived[name] = df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in {**schema.TABLES, **EXTRA_TABLES}:
             raise AttributeError(name)
