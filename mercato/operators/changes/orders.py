@@ -113,7 +113,8 @@ def add_order_items(shop: Shop, max_rounds: int = 1000) -> Applied:
     taken_pairs = flagged.filter("_acc").groupBy("order_id", "product_id").agg(F.min("seq").alias("_pair_first"))
     flagged = flagged.join(taken_ids, "order_item_id", "left").join(taken_pairs, ["order_id", "product_id"], "left")
     reason = first_failing((bad_quantity, "bad_quantity"), (bad_price, "bad_price"),
-                           (F.col("_id_taken") | (F.col("_id_first") < F.col("seq")), "duplicate_id"),
+                           (F.col("order_item_id").isNull() | F.col("_id_taken") | (F.col("_id_first") < F.col("seq")),
+                            "duplicate_id"),
                            (F.col("_pair_taken") | (F.col("_pair_first") < F.col("seq")), "duplicate_product"),
                            (~F.col("_order"), "unknown_order"), (~F.col("_product"), "unknown_product"))
     decided = flagged.withColumn("reason", F.when(F.col("_acc"), F.lit(None)).otherwise(
