@@ -71,12 +71,18 @@ def first_seq(df: DataFrame, keys: Sequence[str], when: Column, name: str) -> Da
     return df.join(firsts, list(keys), "left")
 
 
-def number_accepted(outcome: DataFrame, start: Column, name: str) -> DataFrame:
-    """Give accepted rows ``name`` = start + rank by seq among accepted rows; null for the others."""
-    base = outcome.drop(name) if name in outcome.columns else outcome
+def number_accepted(outcome: DataFrame, start: Column, name: str, **more: Column) -> DataFrame:
+    """Give accepted rows ``name`` = start + rank by seq among accepted rows; null for the others.
+
+    Further ``column=start`` pairs number the same accepted rows into more id
+    columns from one ranking (a checkout makes an order, a line, a payment and
+    a shipment per accepted request).
+    """
+    starts = {name: start, **more}
+    base = outcome.drop(*[c for c in starts if c in outcome.columns])
     accepted = base.filter(F.col("accepted"))
     numbered = row_numbers(accepted.select("seq"), [F.col("seq").asc()], name="_rank")
-    ids = numbered.select("seq", (start + F.col("_rank")).cast("long").alias(name))
+    ids = numbered.select("seq", *[(s + F.col("_rank")).cast("long").alias(c) for c, s in starts.items()])
     return base.join(ids, "seq", "left")
 
 

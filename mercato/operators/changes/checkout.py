@@ -5,8 +5,9 @@ customer, seller, catalog price. Stock is the smallest stock among the
 product's rows, lowered by every earlier accepted checkout of the product. A
 refused request uses no stock, so acceptance is a greedy fold per product in
 seq order (stock 5 and requests 4, 3, 1 accept the first and the third). The
-fold runs per product in pandas over only (seq, quantity) of the requests that
-pass every other check; requests larger than the starting stock never enter it.
+fold streams partitions sorted by (product, seq) through pandas, over only
+(seq, quantity) of the requests that pass every other check; requests larger
+than the starting stock never enter it.
 Everything else is joins, and accepted requests become orders, lines,
 payments, shipments and stock decrements in one pass.
 """
@@ -34,23 +35,32 @@ FOLD_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("_
 
 
 def stock_fold():
-    """The per-product greedy fold: accept a request when its quantity fits the stock left.
+    """The greedy fold: accept a request when its quantity fits the stock its product has left.
 
-    Built inside a function so that it travels to the Python workers by value.
+    Runs over partitions sorted by (product, seq) and streams their Arrow
+    batches, carrying only the current product and its stock left from row to
+    row, so a product with a huge share of the requests is never held in
+    memory at once. Built inside a function so that it travels to the Python
+    workers by value.
     """
 
-    def fold(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("seq")
-        left = int(group["_start"].iloc[0])
-        quantities = group["quantity"].to_numpy(dtype=np.int64)
-        fits = np.zeros(len(group), dtype=bool)
-        before = np.zeros(len(group), dtype=np.int64)
-        for i, q in enumerate(quantities):
-            before[i] = left
-            if q <= left:
-                fits[i] = True
-                left -= q
-        return pd.DataFrame({"seq": group["seq"].to_numpy(dtype=np.int64), "_fits": fits, "_left_before": before})
+    def fold(batches):
+        product, left = None, 0
+        for batch in batches:
+            products = batch["product_id"].to_numpy()
+            starts = batch["_start"].to_numpy(dtype=np.int64)
+            quantities = batch["quantity"].to_numpy(dtype=np.int64)
+            fits = np.zeros(len(batch), dtype=bool)
+            before = np.zeros(len(batch), dtype=np.int64)
+            for i in range(len(batch)):
+                if products[i] != product:
+                    product, left = products[i], int(starts[i])
+                before[i] = left
+                if quantities[i] <= left:
+                    fits[i] = True
+                    left -= int(quantities[i])
+            yield pd.DataFrame({"seq": batch["seq"].to_numpy(dtype=np.int64), "_fits": fits,
+                                "_left_before": before})
 
     return fold
 
@@ -76,8 +86,10 @@ def place_orders(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
                .withColumn("_post", after_stock))
     eligible = reqs.filter(F.col("_pre").isNull() & F.col("_post").isNull()
                            & (F.col("quantity") <= F.col("_start")))
-    folded = (eligible.select("product_id", "seq", F.col("quantity").cast("long"), "_start")
-              .groupBy("product_id").applyInPandas(stock_fold(), FOLD_SCHEMA))
+    parts = int(eligible.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folded = pin(eligible.select("product_id", "seq", F.col("quantity").cast("long"), "_start")
+                 .repartition(parts, "product_id").sortWithinPartitions("product_id", "seq")
+                 .mapInPandas(stock_fold(), FOLD_SCHEMA))
     accepted_qty = (reqs.join(folded.filter("_fits").select("seq"), "seq", "left_semi")
                     .select("seq", "product_id", F.col("quantity").cast("long")))
     checked = (reqs.join(folded.select("seq", "_fits"), "seq", "left")
@@ -87,10 +99,10 @@ def place_orders(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
         F.when(F.col("_stock_left") < F.col("quantity"), F.lit("insufficient_stock")).otherwise(F.col("_post"))))
     decided = pin(checked.withColumn("reason", reason).withColumn("accepted", F.col("_fits")))
 
-    with_orders = number_accepted(decided, max_id(shop.orders, "order_id"), "order_id")
-    with_orders = number_accepted(with_orders, max_id(shop.order_items, "order_item_id"), "order_item_id")
-    with_orders = number_accepted(with_orders, max_id(shop.payments, "payment_id"), "payment_id")
-    with_orders = number_accepted(with_orders, max_id(shop.shippings, "shipping_id"), "shipping_id")
+    with_orders = number_accepted(decided, max_id(shop.orders, "order_id"), "order_id",
+                                  order_item_id=max_id(shop.order_items, "order_item_id"),
+                                  payment_id=max_id(shop.payments, "payment_id"),
+                                  shipping_id=max_id(shop.shippings, "shipping_id"))
     total = (F.col("quantity") * F.col("_price")).cast(LINE_MONEY)
     result = pin(with_orders.withColumn("total_price", F.when(F.col("accepted"), total)))
     placed = result.filter("accepted").withColumn("order_date", F.lit(as_of)).withColumn(

@@ -114,6 +114,20 @@ def test_checkout_skips_refused_requests_when_using_stock(spark):
         ("payments", "INSERT"): 2, ("inventory", "UPDATE"): 2}
 
 
+def test_checkout_fold_carries_stock_across_arrow_batches(spark, odd_shop, model):
+    # Batches of three rows split most products' requests over several batches.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        got = _outcomes(checkout.place_orders(odd_shop), "order_id", "total_price")
+    finally:
+        spark.conf.set(key, previous)
+    want = model.place_orders()
+    wrong = [(seq, got[seq], want[seq]) for seq in sorted(want) if got[seq] != want[seq]]
+    assert set(got) == set(want) and not wrong, f"{len(wrong)} requests differ, first: {wrong[:3]}"
+
+
 def test_insert_missing_keeps_targets_and_takes_the_first_new_row(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
     rows = spark.createDataFrame([(3, 2, "x"), (1, 3, "y"), (2, 3, "z"), (5, 3, "w")], "seq long, id long, v string")
