@@ -28,16 +28,20 @@ REPORT_VIEWS = {
 }
 
 
-def register_shop(shop: Shop, with_reports: bool = True) -> None:
+def register_shop(shop: Shop, with_reports: bool = True, used_by: str | None = None) -> None:
     """Register the tables (orders also as shop_orders) and, optionally, the report views.
 
-    Report views that rank over all rows pin their ranked rows when registered.
+    Report views that rank over all rows pin their ranked rows when registered,
+    so with ``used_by`` only the views whose names occur in that SQL text are
+    built.
     """
     shop.register_views()
     sales.weighted_paid_lines(shop).createOrReplaceTempView("weighted_paid_lines")
     if with_reports:
+        text = used_by.lower() if used_by is not None else None
         for name, report in REPORT_VIEWS.items():
-            report(shop).createOrReplaceTempView(name)
+            if text is None or name in text:
+                report(shop).createOrReplaceTempView(name)
 
 
 DEFAULT_QUERY = "SELECT category_name, revenue, revenue_share_pct FROM v_category_sales"
@@ -45,7 +49,7 @@ DEFAULT_QUERY = "SELECT category_name, revenue, revenue_share_pct FROM v_categor
 
 def sql_query(shop: Shop, text: str = DEFAULT_QUERY, args: dict | None = None) -> DataFrame:
     """Run an ad hoc SELECT over the shop tables and report views."""
-    register_shop(shop)
+    register_shop(shop, used_by=text)
     return shop.orders.sparkSession.sql(text, args=args)
 
 
