@@ -44,6 +44,7 @@ category_sales = on_shop(sales.category_sales)
 top_products = on_shop(sales.top_products)
 top_selling_product = on_shop(sales.top_selling_product)
 revenue_daily = on_shop(sales.revenue_daily)
+revenue_calendar = on_shop(sales.revenue_calendar)
 revenue_weekly = on_shop(sales.revenue_weekly)
 revenue_monthly = on_shop(sales.revenue_monthly)
 customer_lifetime_value = on_shop(sales.customer_lifetime_value)

@@ -197,6 +197,30 @@ def daily_paid_revenue(shop: Shop) -> DataFrame:
     return (weighted_paid_lines(shop).groupBy("order_date").agg(_wsum("total_price").alias("revenue")))
 
 
+def revenue_calendar(shop: Shop) -> DataFrame:
+    """Paid revenue for every calendar day from the first to the last order day, zero on days without
+    paid sales, with the weekday name, so charts and moving averages see the quiet days too.
+
+    The day range comes from one aggregate over the orders; the spine has one
+    row per day and meets the per-day revenue in a join on the day.
+    """
+    bounds = shop.orders.agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    days = bounds.select(F.explode(F.sequence("_first", "_last")).alias("order_date"))
+    return (days.join(daily_paid_revenue(shop), "order_date", "left")
+            .select("order_date", F.date_format("order_date", "EEEE").alias("weekday"),
+                    F.coalesce(F.col("revenue"), F.lit(0)).cast(SUM_MONEY).alias("revenue")))
+
+
+REVENUE_CALENDAR_SQL = _PAID_CTE + """,
+days AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE)
+                AS order_date FROM shop_orders),
+per_day AS (SELECT order_date, sum(total_price) AS revenue FROM paid GROUP BY order_date)
+SELECT d.order_date, dayname(d.order_date) AS weekday,
+       CAST(coalesce(r.revenue, 0) AS DECIMAL(22,2)) AS revenue
+FROM days d LEFT JOIN per_day r ON r.order_date = d.order_date
+"""
+
+
 def revenue_weekly(shop: Shop) -> DataFrame:
     """Line revenue per Monday-starting week of the order date, paid or not."""
     week = F.date_format(F.date_trunc("week", F.col("order_date")), "yyyy-MM-dd")

@@ -14,6 +14,7 @@ CASES = [
     ("top_products", sales.top_products, sales.TOP_PRODUCTS_SQL),
     ("top_selling_product", sales.top_selling_product, sales.TOP_SELLING_PRODUCT_SQL),
     ("revenue_daily", sales.revenue_daily, sales.REVENUE_DAILY_SQL),
+    ("revenue_calendar", sales.revenue_calendar, sales.REVENUE_CALENDAR_SQL),
     ("revenue_weekly", sales.revenue_weekly, sales.REVENUE_WEEKLY_SQL),
     ("revenue_monthly", sales.revenue_monthly, sales.REVENUE_MONTHLY_SQL),
     ("customer_lifetime_value", sales.customer_lifetime_value, sales.CUSTOMER_LIFETIME_VALUE_SQL),
