@@ -209,8 +209,8 @@ def price_index(shop: Shop, k: int = 5) -> DataFrame:
 
     The index divides by the exact mean, price × count / sum, rounded once.
     """
-    totals = shop.products.agg(F.sum("price").alias("s"), F.count("price").alias("n"))
-    s, n = totals.select("s").scalar(), totals.select("n").scalar()
+    totals = shop.products.agg(F.struct(F.sum("price").alias("s"), F.count("price").alias("n"))).scalar()
+    s, n = totals["s"], totals["n"]
     money = T.DecimalType(16, 2)
     avg = F.round(F.try_divide(s.cast(T.DecimalType(28, 2)), n.cast(T.DecimalType(18, 0))), 2).cast(money)
     index = F.round(F.try_divide((F.col("price") * n).cast(T.DecimalType(28, 2)), s.cast(T.DecimalType(24, 2))),
@@ -305,9 +305,9 @@ def category_warehouse_grid(shop: Shop) -> DataFrame:
     The distinct warehouses are a handful; they are gathered into one array and
     spread over the category rows.
     """
-    ids = shop.inventory.agg(F.array_sort(F.collect_set("warehouse_id")).alias("ids"),
-                             F.max(F.col("warehouse_id").isNull().cast("int")).alias("has_null"))
-    ids_col, has_null = ids.select("ids").scalar(), ids.select("has_null").scalar()
+    ids = shop.inventory.agg(F.struct(F.array_sort(F.collect_set("warehouse_id")).alias("ids"),
+                                      F.max(F.col("warehouse_id").isNull().cast("int")).alias("has_null"))).scalar()
+    ids_col, has_null = ids["ids"], ids["has_null"]
     warehouses = F.when(has_null == 1, F.concat(ids_col, F.array(F.lit(None).cast("int")))).otherwise(ids_col)
     return shop.categories.select("category_name", F.explode(warehouses).alias("warehouse_id"))
 

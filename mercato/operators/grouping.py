@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import PRICE_BANDS, half_up_ratio, money_sum, month_key, price_band
@@ -38,11 +38,13 @@ def categories_above_average(shop: Shop, threshold: float | None = None) -> Data
     per_category = (shop.order_items.join(shop.products.select("product_id", "category_id"), "product_id")
                     .groupBy("category_id").agg(money_sum("total_price").alias("revenue")))
     if threshold is None:
-        totals = per_category.agg(F.sum("revenue").alias("s"), F.count(F.lit(1)).alias("n"))
-        above = F.col("revenue") * totals.select("n").scalar() > totals.select("s").scalar()
+        # One row per category, so windows over all of them stay small.
+        everything = Window.partitionBy()
+        above = F.col("revenue") * F.count(F.lit(1)).over(everything) > F.sum("revenue").over(everything)
     else:
         above = F.col("revenue") > F.lit(threshold)
-    return per_category.filter(above).join(shop.categories, "category_id").select("category_name", "revenue")
+    return (per_category.withColumn("_above", above).filter("_above").join(shop.categories, "category_id")
+            .select("category_name", "revenue"))
 
 
 CATEGORIES_ABOVE_AVERAGE_SQL = """

@@ -90,7 +90,8 @@ def category_sales(shop: Shop) -> DataFrame:
                     .agg(F.countDistinct("order_id").alias("orders"),
                          _wsum("quantity", T.LongType()).alias("units_sold"),
                          _wsum("total_price").alias("revenue")))
-    total = per_category.agg(F.sum("revenue")).scalar()
+    # One row per category, so the window over all of them stays small.
+    total = F.sum("revenue").over(Window.partitionBy())
     return per_category.withColumn("revenue_share_pct", pct_half_up(F.col("revenue"), total))
 
 
@@ -500,14 +501,13 @@ FROM pv
 """
 
 
-def _paid_totals(shop: Shop) -> tuple[F.Column, F.Column]:
-    """Scalar paid revenue and units: lines joined straight to completed payments, orders not consulted."""
+def _paid_totals(shop: Shop) -> DataFrame:
+    """One row: paid revenue ``_revenue`` and units ``_units``, lines joined straight to completed
+    payments, orders not consulted. A global aggregate, so exactly one row even when nothing is paid."""
     lines = shop.order_items.join(completed_payment_counts(shop.payments), "order_id")
-    totals = lines.agg(F.sum(F.col("total_price") * F.col("paid_count")).alias("r"),
-                       F.sum(F.col("quantity") * F.col("paid_count")).alias("u"))
-    revenue = F.coalesce(totals.select("r").scalar(), F.lit(0)).cast(SUM_MONEY)
-    units = F.coalesce(totals.select("u").scalar(), F.lit(0)).cast("long")
-    return revenue, units
+    return lines.agg(
+        F.coalesce(F.sum(F.col("total_price") * F.col("paid_count")), F.lit(0)).cast(SUM_MONEY).alias("_revenue"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("paid_count")), F.lit(0)).cast("long").alias("_units"))
 
 
 def _count(df: DataFrame) -> F.Column:
@@ -516,11 +516,10 @@ def _count(df: DataFrame) -> F.Column:
 
 def kpis(shop: Shop) -> DataFrame:
     """The dashboard's headline figures in one row."""
-    spark = shop.orders.sparkSession
-    revenue, units = _paid_totals(shop)
+    revenue, units = F.col("_revenue"), F.col("_units")
     orders = _count(shop.orders)
     failed = _count(shop.payments.filter(F.col("payment_status") == "Failed"))
-    return spark.range(1).select(
+    return _paid_totals(shop).select(
         _count(shop.products).alias("total_products"),
         _count(shop.customers).alias("total_customers"),
         orders.alias("total_orders"),
@@ -553,9 +552,8 @@ SELECT (SELECT count(*) FROM products) AS total_products,
 
 def database_snapshot(shop: Shop) -> DataFrame:
     """A one-row census: row counts of eight tables, paid revenue and failed payments."""
-    spark = shop.orders.sparkSession
-    revenue, _ = _paid_totals(shop)
-    return spark.range(1).select(
+    revenue = F.col("_revenue")
+    return _paid_totals(shop).select(
         _count(shop.products).alias("products"),
         _count(shop.customers).alias("customers"),
         _count(shop.sellers).alias("sellers"),
