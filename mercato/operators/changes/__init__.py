@@ -123,10 +123,15 @@ def union_all(frames: Sequence[DataFrame | None]) -> DataFrame | None:
     return out
 
 
-def number_changes(changes: DataFrame, start: Column | None = None) -> DataFrame:
-    """Give emitted changes consecutive seqs in request order, after ``start``."""
-    numbered = row_numbers(changes, [F.col("request_seq").asc(), F.col("part").asc(), F.col("part_key").asc()],
-                           name="_n")
+def number_changes(changes: DataFrame, start: Column | None = None, first: Sequence[str] = ()) -> DataFrame:
+    """Give emitted changes consecutive seqs in request order, after ``start``.
+
+    ``first`` names columns that order the changes before the request seq, such
+    as the step that applied them when a queue is applied in steps.
+    """
+    order = [F.col(c).asc() for c in first] + [F.col("request_seq").asc(), F.col("part").asc(),
+                                               F.col("part_key").asc()]
+    numbered = row_numbers(changes, order, name="_n")
     base = start if start is not None else F.lit(0)
     return numbered.select((base + F.col("_n")).cast("long").alias("seq"), "ts", "source", "op", "before", "after",
                            "request_seq")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.operators.changes import (Applied, change_rows, first_failing, first_seq, has_key, image, max_id,
-                                       number_accepted, outcome, requests_of)
+                                       no_image, number_accepted, outcome, requests_of)
+from mercato.operators.changes.stock import stock_image, stock_row_changes
 from mercato.operators.ranking import running_sums
 from mercato.schema import DEFAULT_AS_OF
 from mercato.session import pin
@@ -141,8 +142,11 @@ def remove_inventory(shop: Shop) -> Applied:
     reqs = first_seq(reqs, ["inventory_id"], F.col("_exists"), "_first")
     reason = first_failing((~F.col("_exists") | (F.col("seq") > F.col("_first")), "unknown_inventory"))
     decided = reqs.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    removed = decided.filter("accepted").select("inventory_id")
-    return Applied(outcome(decided), {"inventory": shop.inventory.join(removed, "inventory_id", "left_anti")})
+    removed = decided.filter("accepted").select("seq", "requested_at", "inventory_id")
+    gone = removed.join(shop.inventory, "inventory_id")
+    changes = change_rows(gone, "inventory", "DELETE", stock_image(""), no_image(), key=F.col("inventory_id"))
+    return Applied(outcome(decided), {"inventory": shop.inventory.join(removed.select("inventory_id"), "inventory_id",
+                                                                       "left_anti")}, changes)
 
 
 def _stock_rows(inventory: DataFrame) -> DataFrame:
@@ -150,21 +154,6 @@ def _stock_rows(inventory: DataFrame) -> DataFrame:
                                                F.sum("stock").cast("long").alias("_stock"))
 
 
-def _stock_changes(old: DataFrame, new: DataFrame, touched: DataFrame) -> DataFrame:
-    """UPDATE changes for the inventory rows of the touched products (request seq and time per product)."""
-    before = old.join(touched, "product_id")
-    after = new.select("inventory_id", F.struct(*[F.col(c) for c in new.columns]).alias("_new"))
-    rows = before.join(after, "inventory_id")
-    return change_rows(rows, "inventory", "UPDATE", _stock_image(""), _stock_image("_new."),
-                       key=F.col("inventory_id"))
-
-
-def _stock_image(prefix: str):
-    return image(inventory_id=F.col(f"{prefix}inventory_id"), product_id=F.col(f"{prefix}product_id"),
-                 stock=F.col(f"{prefix}stock"), warehouse_id=F.col(f"{prefix}warehouse_id"),
-                 last_stock_date=F.col(f"{prefix}last_stock_date"))
-
-
 def set_stock(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
     """Set every stock row of a product to a new level; the last accepted request per product wins."""
     stock = _stock_rows(shop.inventory)
@@ -180,7 +169,7 @@ def set_stock(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
                          F.when(F.col("_set").isNotNull(), F.lit(as_of)).otherwise(F.col("last_stock_date"))
                          .alias("last_stock_date")))
     touched = last.select("product_id", F.col("_set.seq").alias("seq"), F.col("_set.requested_at").alias("requested_at"))
-    changes = _stock_changes(shop.inventory, inventory, touched)
+    changes = stock_row_changes(shop.inventory, inventory, touched)
     out = decided.withColumn("rows_set", F.when(F.col("accepted"), F.col("_rows")).cast("int"))
     return Applied(outcome(out, "product_id", "rows_set"), {"inventory": inventory}, changes)
 
@@ -206,5 +195,5 @@ def restock_products(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
                          (F.col("stock") + F.coalesce("_added", F.lit(0))).cast("int").alias("stock"), "warehouse_id",
                          F.when(F.col("_added").isNotNull(), F.lit(as_of)).otherwise(F.col("last_stock_date"))
                          .alias("last_stock_date")))
-    changes = _stock_changes(shop.inventory, inventory, added.select("product_id", "seq", "requested_at"))
+    changes = stock_row_changes(shop.inventory, inventory, added.select("product_id", "seq", "requested_at"))
     return Applied(outcome(out, "product_id", "stock_after"), {"inventory": inventory}, changes)

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from mercato.operators.changes import (Applied, change_rows, first_failing, first_seq, has_key, image, no_image,
                                        outcome, requests_of)
+from mercato.operators.changes.stock import stock_row_changes
 from mercato.schema import DEFAULT_AS_OF, LINE_MONEY
 from mercato.session import pin
 from mercato.shop import Shop
@@ -273,7 +274,8 @@ def cancel_orders(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
         "restored_units", F.when(F.col("_real") & F.col("_stocked"), F.col("_units")).cast("int"))
     real_rows = decided.filter("_real")
     restored = (real_rows.filter(F.col("_units").isNotNull()).groupBy(F.col("_product").alias("product_id"))
-                .agg(F.sum("_units").cast("long").alias("_added")))
+                .agg(F.sum("_units").cast("long").alias("_added"),
+                     F.max_by(F.struct("seq", "requested_at"), F.col("seq")).alias("_last")))
     inventory = (shop.inventory.join(restored, "product_id", "left")
                  .select("inventory_id", "product_id",
                          (F.col("stock") + F.coalesce("_added", F.lit(0))).cast("int").alias("stock"), "warehouse_id",
@@ -287,5 +289,9 @@ def cancel_orders(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
                seller_id=F.col("seller_id"), product_id=F.col("_product"))
     changes = change_rows(real_rows, "orders", "UPDATE", image(**img, order_status=F.col("_status")),
                           image(**img, order_status=F.lit("Cancelled")))
+    # Each raised stock row changes once, under the last cancellation of its product.
+    touched = restored.select("product_id", F.col("_last.seq").alias("seq"),
+                              F.col("_last.requested_at").alias("requested_at"))
+    stock_changes = stock_row_changes(shop.inventory, inventory, touched, part=1)
     return Applied(outcome(out, "product_id", "restored_units"), {"orders": new_orders, "inventory": inventory},
-                   changes)
+                   changes.unionByName(stock_changes))
