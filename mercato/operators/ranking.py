@@ -68,10 +68,10 @@ def ranks(numbered: DataFrame, value: Sequence[str], by: Sequence[str] = (), row
 
 
 def dense_ranks(df: DataFrame, value: Sequence[Column], value_cols: Sequence[str], by: Sequence[str] = (),
-                name: str = "dense_rank") -> DataFrame:
+                name: str = "dense_rank", partitions: int | None = None) -> DataFrame:
     """Dense rank: number the distinct values in order, then attach the number to every row."""
     distinct = df.select(*by, *value_cols).distinct()
-    numbered = row_numbers(distinct, value, by=by, name=name)
+    numbered = row_numbers(distinct, value, by=by, name=name, partitions=partitions)
     return null_safe_join(df, numbered, [*by, *value_cols])
 
 
