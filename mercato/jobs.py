@@ -45,6 +45,8 @@ top_products = on_shop(sales.top_products)
 top_selling_product = on_shop(sales.top_selling_product)
 revenue_daily = on_shop(sales.revenue_daily)
 revenue_calendar = on_shop(sales.revenue_calendar)
+revenue_by_state = on_shop(sales.revenue_by_state)
+repeat_customers = on_shop(sales.repeat_customers)
 revenue_weekly = on_shop(sales.revenue_weekly)
 revenue_monthly = on_shop(sales.revenue_monthly)
 customer_lifetime_value = on_shop(sales.customer_lifetime_value)

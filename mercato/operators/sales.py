@@ -109,6 +109,69 @@ FROM g
 """
 
 
+def revenue_by_state(shop: Shop) -> DataFrame:
+    """Paid sales per customer state: distinct orders, distinct customers, revenue and share of the
+    revenue of known customers. Customers without a state form one group with a null state."""
+    lines = weighted_paid_lines(shop).join(shop.customers.select("customer_id", "state"), "customer_id")
+    per_state = (lines.groupBy("state")
+                 .agg(F.countDistinct("order_id").alias("orders"), F.countDistinct("customer_id").alias("customers"),
+                      _wsum("total_price").alias("revenue")))
+    # One row per state, so the window over all of them stays small.
+    total = F.sum("revenue").over(Window.partitionBy())
+    return per_state.withColumn("revenue_share_pct", pct_half_up(F.col("revenue"), total))
+
+
+REVENUE_BY_STATE_SQL = _PAID_CTE + """,
+g AS (
+  SELECT c.state, count(DISTINCT paid.order_id) AS orders, count(DISTINCT paid.customer_id) AS customers,
+         sum(paid.total_price) AS revenue
+  FROM paid JOIN customers c ON c.customer_id = paid.customer_id
+  GROUP BY c.state)
+SELECT state, orders, customers, CAST(revenue AS DECIMAL(22,2)) AS revenue,
+       CAST((20000 * CAST(revenue * 100 AS HUGEINT) + CAST(sum(revenue) OVER () * 100 AS HUGEINT))
+            // (2 * CAST(sum(revenue) OVER () * 100 AS HUGEINT)) AS DOUBLE) / 100 AS revenue_share_pct
+FROM g
+"""
+
+
+def repeat_customers(shop: Shop) -> DataFrame:
+    """Customers with two or more paid orders: paid order count, first and second paid order (by date,
+    then id) and the days between them.
+
+    The first and second orders are two minimum aggregates (the second over the
+    orders after the first), which combine map-side, so a customer with a huge
+    share of the orders never lands in one window task.
+    """
+    paid = (weighted_paid_lines(shop).select("customer_id", "order_id", "order_date")
+            .filter(F.col("customer_id").isNotNull()).distinct()
+            .withColumn("_o", F.struct("order_date", "order_id")))
+    firsts = (paid.groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("paid_orders"), F.min("_o").alias("_first"))
+              .filter(F.col("paid_orders") >= 2))
+    seconds = (paid.join(firsts.select("customer_id", "_first"), "customer_id")
+               .filter(F.col("_o") > F.col("_first"))
+               .groupBy("customer_id").agg(F.min("_o").alias("_second")))
+    return (firsts.join(seconds, "customer_id")
+            .select("customer_id", F.col("paid_orders").cast("long").alias("paid_orders"),
+                    F.col("_first.order_id").alias("first_order_id"),
+                    F.col("_first.order_date").alias("first_order_date"),
+                    F.col("_second.order_id").alias("second_order_id"),
+                    F.col("_second.order_date").alias("second_order_date"),
+                    F.datediff("_second.order_date", "_first.order_date").alias("days_between")))
+
+
+REPEAT_CUSTOMERS_SQL = _PAID_CTE + """,
+o AS (SELECT DISTINCT customer_id, order_id, order_date FROM paid WHERE customer_id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS rn,
+             count(*) OVER (PARTITION BY customer_id) AS n FROM o)
+SELECT f.customer_id, CAST(f.n AS BIGINT) AS paid_orders, f.order_id AS first_order_id,
+       f.order_date AS first_order_date, s.order_id AS second_order_id, s.order_date AS second_order_date,
+       CAST(s.order_date - f.order_date AS INTEGER) AS days_between
+FROM r f JOIN r s ON s.customer_id = f.customer_id AND s.rn = 2
+WHERE f.rn = 1
+"""
+
+
 def product_revenue(shop: Shop) -> DataFrame:
     """Per product_id with a paid line: distinct orders, units, revenue and mean unit price."""
     return (weighted_paid_lines(shop).groupBy("product_id")

@@ -15,6 +15,8 @@ CASES = [
     ("top_selling_product", sales.top_selling_product, sales.TOP_SELLING_PRODUCT_SQL),
     ("revenue_daily", sales.revenue_daily, sales.REVENUE_DAILY_SQL),
     ("revenue_calendar", sales.revenue_calendar, sales.REVENUE_CALENDAR_SQL),
+    ("revenue_by_state", sales.revenue_by_state, sales.REVENUE_BY_STATE_SQL),
+    ("repeat_customers", sales.repeat_customers, sales.REPEAT_CUSTOMERS_SQL),
     ("revenue_weekly", sales.revenue_weekly, sales.REVENUE_WEEKLY_SQL),
     ("revenue_monthly", sales.revenue_monthly, sales.REVENUE_MONTHLY_SQL),
     ("customer_lifetime_value", sales.customer_lifetime_value, sales.CUSTOMER_LIFETIME_VALUE_SQL),
