@@ -5,8 +5,10 @@ state, and hands each micro-batch to ``foreachBatch``, which writes every
 derived output of that batch into a folder named by the batch id. Rewriting a
 batch's folders on a retry gives the same files, so a restart from the
 checkpoint neither loses nor doubles rows. Readers combine the batch folders:
-append outputs are their union, counters are summed per customer, and an order
-is advanced at most once because each batch skips orders advanced before it.
+append outputs are their union, counters are summed per customer, and each
+order is advanced once, under its lowest-seq Completed payment over all
+batches. No batch reads the outputs of earlier batches, so the work per batch
+does not grow with the life of the stream.
 
 The deduplication state holds one key per distinct seq; use the RocksDB state
 store provider for large feeds.
@@ -16,21 +18,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato import schema
 from mercato.streaming import feeds
 
-ADVANCE_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()), T.StructField("payment_id", T.LongType()),
-    T.StructField("changed_at", T.TimestampType()), T.StructField("old_status", T.StringType()),
-    T.StructField("new_status", T.StringType()),
-])
-
 OUTPUTS = ("order_log", "customer_counters", "category_ledger", "stock_accepted", "stock_rejected",
            "paid_advances")
 
@@ -66,21 +60,9 @@ class FeedOutputs:
         return f"{self.root.rstrip('/')}/_checkpoint"
 
 
-def _read_batches(spark: SparkSession, folder: str, kind: T.StructType, below: int | None = None) -> DataFrame:
-    """All batch folders of one output (those before ``below`` when given); empty when none exist yet."""
-    try:
-        rows = spark.read.option("basePath", folder).parquet(f"{folder}/batch_id=*")
-    except AnalysisException:
-        return spark.createDataFrame([], kind)
-    if below is not None:
-        rows = rows.filter(F.col("batch_id") < below)
-    return rows.drop("batch_id")
-
-
 def write_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs, products: DataFrame,
                 orders: DataFrame) -> None:
     """Derive and write every output of one deduplicated micro-batch of changes."""
-    spark = batch.sparkSession
     batch = batch.persist()
     try:
         derived = {
@@ -93,8 +75,7 @@ def write_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs, products:
         derived["stock_rejected"] = guarded.filter(~F.col("accepted"))
         for name, df in derived.items():
             df.write.mode("overwrite").parquet(outputs.batch_folder(name, batch_id))
-        earlier = _read_batches(spark, outputs.folder("paid_advances"), ADVANCE_SCHEMA, below=batch_id)
-        advanced = feeds.advance_paid_orders(batch, orders, already=earlier)
+        advanced = feeds.advance_paid_orders(batch, orders, with_seq=True)
         advanced.write.mode("overwrite").parquet(outputs.batch_folder("paid_advances", batch_id))
     finally:
         batch.unpersist()
@@ -128,4 +109,6 @@ def read_output(spark: SparkSession, outputs: FeedOutputs, name: str) -> DataFra
     rows = spark.read.option("basePath", folder).parquet(f"{folder}/batch_id=*").drop("batch_id")
     if name == "customer_counters":
         return feeds.merge_counters(rows)
+    if name == "paid_advances":
+        return feeds.first_advances(rows)
     return rows
