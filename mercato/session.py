@@ -14,7 +14,8 @@ def build_session(master: str = "local[*]", app_name: str = "mercato", shuffle_p
 
     AQE re-plans joins and coalesces shuffle partitions at runtime, and splits
     skewed join partitions: hot products, the house customer and the shop's own
-    seller hold large shares of the rows.
+    seller hold large shares of the rows. Streaming state (one key per change
+    seq for deduplication) lives in RocksDB rather than on the JVM heap.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -24,6 +25,8 @@ def build_session(master: str = "local[*]", app_name: str = "mercato", shuffle_p
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

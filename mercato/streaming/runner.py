@@ -10,8 +10,8 @@ order is advanced once, under its lowest-seq Completed payment over all
 batches. No batch reads the outputs of earlier batches, so the work per batch
 does not grow with the life of the stream.
 
-The deduplication state holds one key per distinct seq; use the RocksDB state
-store provider for large feeds.
+The deduplication state holds one key per distinct seq; sessions built by
+``mercato.session.build_session`` keep it in the RocksDB state store.
 """
 
 from __future__ import annotations
