@@ -168,7 +168,8 @@ def set_stock(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
                          F.coalesce("_set.new_stock", "stock").cast("int").alias("stock"), "warehouse_id",
                          F.when(F.col("_set").isNotNull(), F.lit(as_of)).otherwise(F.col("last_stock_date"))
                          .alias("last_stock_date")))
-    touched = last.select("product_id", F.col("_set.seq").alias("seq"), F.col("_set.requested_at").alias("requested_at"))
+    touched = last.select("product_id", F.col("_set.seq").alias("seq"),
+                          F.col("_set.requested_at").alias("requested_at"))
     changes = stock_row_changes(shop.inventory, inventory, touched)
     out = decided.withColumn("rows_set", F.when(F.col("accepted"), F.col("_rows")).cast("int"))
     return Applied(outcome(out, "product_id", "rows_set"), {"inventory": inventory}, changes)
