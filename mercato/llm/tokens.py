@@ -1,7 +1,8 @@
-"""Exact token counts and ids of whole texts, with each distinct word encoded once per worker.
+"""Exact token counts and ids of whole texts.
 
 Byte-pair tokenizers first split a text into pre-tokens and then encode each one
-by itself, so a text's tokens are those of its pre-tokens. The splits below are
+by itself, so a text's token count is the sum of its pre-tokens', and each distinct
+pre-token need be encoded only once per worker. The splits below are
 applied to texts of plain Latin characters, where they agree with the
 tokenizers' own; any other text, and any text that may hold a special token's
 string, goes through the tokenizer whole.
@@ -23,9 +24,9 @@ from tokenizers import Tokenizer
 
 #: Letters, numbers and white space among the characters up to U+024F.
 _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", r"\t-\r\x20"
-#: The pre-token patterns of the two kinds of byte-pair vocabulary, for Latin text.
+#: The pre-token patterns of the two kinds of byte-pair vocabulary; the first for Latin text.
 WORD_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d|[{_L}]+|[{_N}]|[^{_S}{_L}{_N}]+"
-BYTE_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
+BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _beyond_latin = re.compile(r"[^\x00-\x84\x86-\x9f¡-ɏ]").search
 CACHE_ENTRIES = 1_000_000
 
@@ -45,7 +46,7 @@ class PieceCache(dict):
 
 
 def is_plain(text: str) -> bool:
-    """Whether the patterns above split the text as the tokenizers do; "<|" may start a special token."""
+    """Whether the patterns above split the text as the tokenizers do: Latin text without "<|", which may start a special token."""
     return "<|" not in text and (text.isascii() or not _beyond_latin(text))
 
 
@@ -60,18 +61,13 @@ def token_bytes(path: str, text: str) -> bytes:
 
 
 @lru_cache(maxsize=4)
-def _id_cache(path: str) -> PieceCache:
-    """Pre-tokens to id bytes, for byte-level vocabularies, whose ids are in merge order.
-
-    The tokenizer's own ``encode`` costs several times more per short string than
-    the rank-based encoder, which gives the same ids from the same vocabulary.
-    """
+def _byte_encoder(path: str) -> tiktoken.Encoding:
+    """The rank-based encoder for a byte-level vocabulary whose ids are in merge order; it gives the same ids faster."""
     letters = {chr(b): b for b in (*range(33, 127), *range(161, 173), *range(174, 256))}
     letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if chr(b) not in letters)}
     special = {t.content for t in tokenizer(path).get_added_tokens_decoder().values()}
     ranks = {bytes(letters[c] for c in w): i for w, i in tokenizer(path).get_vocab().items() if w not in special}
-    encode = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return PieceCache(lambda piece: struct.pack(f"<{len(ids := encode(piece))}I", *ids))
+    return tiktoken.Encoding("bytes", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @lru_cache(maxsize=4)
@@ -83,14 +79,14 @@ def length_cache(path: str) -> PieceCache:
 
 
 _split_words = re.compile(WORD_PATTERN).findall
-_split_bytes = re.compile(BYTE_PATTERN).findall
 
 
 def encode_bytes(path: str, text: str) -> bytes:
     """The ids of a text under a byte-level vocabulary, as ``token_bytes`` gives them."""
     if not is_plain(text):
         return token_bytes(path, text)
-    return b"".join(map(_id_cache(path).__getitem__, _split_bytes(text)))
+    ids = _byte_encoder(path).encode_ordinary(text)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def frequent_lengths(path: str) -> dict[str, int]:
