@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import decontamination, neighbours, packing, quality, resharding, secrets, similarity, tokens, warc
+from mercato.llm import decontamination, neighbours, packing, quality, repeats, resharding, secrets, similarity, tokens, warc
 from mercato.session import scratch_path
 
 
@@ -51,6 +51,11 @@ def web_captures(spark: SparkSession, path: str) -> DataFrame:
                         response["type"].alias("record_type"), refers_to.alias("refers_to"))
 
 
+def texts_without_repeats(spark: SparkSession, path: str) -> DataFrame:
+    """What is left of every document without the 200-byte passages that occur more than once."""
+    return repeats.remove_repeats(_table(spark, path, "documents"), length=200)
+
+
 def balanced_shards(spark: SparkSession, path: str) -> DataFrame:
     """Spread the documents, stored by source so far, over 16 shards of near equal size and write these."""
     docs = _table(spark, path, "documents").withColumn("old_shard", F.pmod(F.xxhash64("source"), F.lit(16)).cast("int"))
