@@ -28,9 +28,9 @@ def token_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def accepted_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The documents that read like trusted text, with their perplexity and their language's limit."""
+    """The documents that read like trusted text, with their perplexity."""
     kept = quality.accept(_table(spark, path, "documents"), _table(spark, path, "labels"))
-    return kept.select("doc_id", "lang", "perplexity", "limit")
+    return kept.select("doc_id", "lang", "perplexity")
 
 
 def packed_sequences(spark: SparkSession, path: str) -> DataFrame:

@@ -25,6 +25,8 @@ from mercato.session import pin
 
 FIT_STEPS = 3_000
 LONG_WEIGHT = 2
+#: Documents whose pieces are handed back to Spark at once.
+SLICE_ROWS = 500
 
 
 def patterns(capacity: int) -> np.ndarray:
@@ -105,7 +107,7 @@ def _pieces(docs: DataFrame, path: str, capacity: int, end_id: int, keep_ids: bo
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 ids = encode_bytes(path, text.as_py() or "") + tail

@@ -14,14 +14,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.session import pin
 
 SYMBOLS = 128
+LANGUAGES = 1000
 
 
 def symbols(text: str) -> np.ndarray:
@@ -102,40 +104,49 @@ def train(trusted: DataFrame) -> np.ndarray:
     return np.log2(p3).astype(np.float32)
 
 
-def with_perplexity(docs: DataFrame, model: np.ndarray, name: str) -> DataFrame:
-    """Add each text's perplexity per character; null for a null or blank text."""
-    table = docs.sparkSession.sparkContext.broadcast(model)
+def perplexity(model: np.ndarray, text: str | None) -> float | None:
+    """Per character; null for a null or blank text."""
+    grams = trigrams(text or "")
+    return float(2 ** -model[grams].mean(dtype=np.float64)) if len(grams) else None
 
-    @F.pandas_udf("double")
-    def perplexity(texts: pd.Series) -> pd.Series:
-        def of(text: str | None) -> float | None:
-            grams = trigrams(text or "")
-            return float(2 ** -table.value[grams].mean(dtype=np.float64)) if len(grams) else None
 
-        return texts.map(of, na_action=None).astype("Float64")
+def language_limits(docs: DataFrame, marks: DataFrame, model: Broadcast, quantile: float, slack: float) -> tuple[dict[str, float], float]:
+    """Perplexity limits from the trusted documents: per language, for the ``LANGUAGES`` with most of them, and overall."""
 
-    return docs.withColumn(name, perplexity("text"))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [perplexity(model.value, t.as_py()) for t in batch.column("text")]
+            yield pa.record_batch([batch.column("doc_id"), batch.column("lang"), pa.array(scores, pa.float64())], ["doc_id", "lang", "perplexity"])
+
+    scores = docs.select("doc_id", "lang", "text").mapInArrow(score, "doc_id long, lang string, perplexity double")
+    trusted = pin(scores.join(marks, "doc_id", "left_semi").select("lang", "perplexity"))
+    limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit")
+    most = trusted.where("lang IS NOT NULL").groupBy("lang").agg(limit, F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
+    overall = trusted.agg(limit).first()["limit"]
+    return {r["lang"]: r["limit"] for r in most.where("limit IS NOT NULL").collect()}, float("inf") if overall is None else overall
 
 
-def accept(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.5) -> DataFrame:
-    """The documents that read like trusted text, with their ``perplexity`` and its ``limit``.
+def accept(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.5, score: str = "perplexity") -> DataFrame:
+    """The documents that read like trusted text, with their perplexity in the column ``score``.
 
     ``labels`` (doc_id, quality, toxic) marks documents; those of quality 1 that are not
     toxic are trusted, and all of them train the model. A document is rejected when
     its perplexity exceeds its language's limit: ``slack`` times the ``quantile`` of
-    the trusted documents' perplexities. A language without trusted documents (or a
-    null one) takes the limit over all trusted documents; without any, nothing is
-    rejected. A null or blank text has no perplexity and is rejected. Columns of
-    ``docs`` are kept as they are, repeated rows too.
+    the trusted documents' perplexities. Other languages take the limit over all
+    trusted documents; without any, nothing is rejected but blank texts. A null or
+    blank text has no perplexity and is rejected. Columns of ``docs`` are kept as they
+    are, repeated rows too; a column already named ``score`` is replaced.
     """
     marks = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "lang", "text").join(marks, "doc_id", "left_semi")
-    model = train(trusted)
-    scores = with_perplexity(trusted, model, "perplexity").select("lang", "perplexity")
-    limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit")
-    by_lang = scores.groupBy("lang").agg(limit).where("lang IS NOT NULL").withColumnRenamed("lang", "of_lang")
-    overall = scores.agg(limit).first().limit
-    scored = with_perplexity(docs, model, "perplexity")
-    limited = scored.join(by_lang, scored["lang"] == by_lang["of_lang"], "left").drop("of_lang")
-    limited = limited.withColumn("limit", F.coalesce("limit", F.lit(overall if overall is not None else float("inf"))))
-    return limited.where("perplexity <= limit")
+    trusted = docs.select("doc_id", "text").join(marks, "doc_id", "left_semi")
+    model = docs.sparkSession.sparkContext.broadcast(train(trusted))
+    limits, overall = language_limits(docs, marks, model, quantile, slack)
+    docs = docs.drop(score)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [perplexity(model.value, t.as_py()) for t in batch.column("text")]
+            good = [s is not None and s <= limits.get(lang, overall) for s, lang in zip(scores, batch.column("lang").to_pylist(), strict=True)]
+            yield batch.append_column(score, pa.array(scores, pa.float64())).filter(pa.array(good, pa.bool_()))
+
+    return docs.mapInArrow(keep, T.StructType([*docs.schema.fields, T.StructField(score, T.DoubleType())]))
