@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.graph import components
@@ -39,7 +39,7 @@ from mercato.session import pin
 SMALL = 128
 ORDERS, POINTS = 8, 8
 MISS = 5e-9
-BITMAP_BITS = 2048
+WORDS = 16
 _PLACES = (np.arange(POINTS, dtype=np.uint64) * np.uint64(2**64 // POINTS)).astype(np.uint64)
 
 
@@ -69,24 +69,29 @@ def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    bits = np.zeros(BITMAP_BITS, np.uint8)
-    bits[(shingles >> np.uint64(20)) % np.uint64(BITMAP_BITS)] = 1
-    return np.packbits(bits)
+    """The shingles hashed to ``WORDS`` x 64 bits, as signed integers."""
+    bits = np.zeros(WORDS * 64, np.uint8)
+    bits[(shingles >> np.uint64(20)) % np.uint64(len(bits))] = 1
+    return np.packbits(bits).view(np.int64)
 
 
-def similar(a: np.ndarray, b: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray, percent: int) -> bool:
-    """Whether 100 x intersection reaches ``percent`` x union.
+def may_match(a: str, b: str, percent: int) -> Column:
+    """Whether the bitmaps leave room for the similarity, from the columns n and bit0, bit1, ... with these suffixes.
 
-    Each bit set in one bitmap only needs a shingle of that set alone, so
-    (len(a) + len(b) - differing bits) / 2 bounds the intersection from above.
+    Each bit set in one bitmap only needs a shingle of that set alone, so half of
+    what the sizes' sum exceeds the differing bits by bounds the intersection from above.
     """
-    both = len(a) + len(b)
-    least = -(-percent * both // (100 + percent))
-    if (both - int(np.bitwise_count(bits_a ^ bits_b).sum())) // 2 < least or min(len(a), len(b)) < least:
-        return False
+    both = F.col(f"n{a}") + F.col(f"n{b}")
+    differing = sum((F.bit_count(F.col(f"bit{i}{a}").bitwiseXOR(F.col(f"bit{i}{b}"))) for i in range(WORDS)), F.lit(0))
+    return (100 * F.least(f"n{a}", f"n{b}") >= percent * F.greatest(f"n{a}", f"n{b}")) & (
+        (100 + percent) * (both - differing) >= 2 * percent * both)
+
+
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether 100 x intersection reaches ``percent`` x union, for sorted distinct shingles."""
     merged = np.concatenate((a, b))
     merged.sort(kind="stable")
-    return int((merged[1:] == merged[:-1]).sum()) >= least
+    return (100 + percent) * int((merged[1:] == merged[:-1]).sum()) >= percent * len(merged)
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -120,16 +125,16 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, bits_a, bits_b = (batch.column(c) for c in ("set_a", "set_b", "bits_a", "bits_b"))
-            keep = [similar(np.frombuffer(a[i].as_buffer(), np.uint64), np.frombuffer(b[i].as_buffer(), np.uint64),
-                            np.frombuffer(bits_a[i].as_buffer(), np.uint8), np.frombuffer(bits_b[i].as_buffer(), np.uint8),
-                            percent) for i in range(batch.num_rows)]
+            both = zip(batch.column("set_a"), batch.column("set_b"), strict=True)
+            keep = [similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent) for a, b in both]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"), F.col("bits").alias(f"bits_{name}"))
+    a, b = (sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}")) for name in "ab")
+    return pairs.select("a", "b").join(a, "a").join(b, "b").mapInArrow(decide, "a long, b long")
+
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(decide, "a long, b long")
+def _side(rows: DataFrame, suffix: str, keep: str = "") -> DataFrame:
+    return rows.select(*[F.col(c).alias(c if c == keep else f"{c}{suffix}") for c in rows.columns])
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -145,7 +150,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     signed = pin(_signed(docs, words, percent))
     filled = signed.where("n > 0")
     first = filled.groupBy("digest").agg(F.min(F.struct("doc_id", "n", "keys")).alias("s"))
-    distinct = first.select(F.col("s.doc_id").alias("doc_id"), F.col("s.n").alias("n"), F.explode("s.keys").alias("key"))
+    distinct = first.select(F.col("s.doc_id").alias("doc_id"), F.explode("s.keys").alias("key"))
     leaders = distinct.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("members")).where("members > 1")
     tiles = pin(distinct.join(leaders.drop("members"), "key"))
 
@@ -154,24 +159,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_sets(batch, words))
-            yield pa.record_batch([batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()),
-                                   pa.array([bitmap(s).tobytes() for s in sets], pa.binary())], ["doc_id", "shingles", "bits"])
-
-    sets = pin(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-               .mapInArrow(measure, "doc_id long, shingles binary, bits binary"))
-
-    to_leader = tiles.where("doc_id > leader").groupBy("doc_id").agg(F.min("leader").alias("a")).select("a", F.col("doc_id").alias("b"))
-    links = pin(_linked(to_leader, sets, percent))
+            bits = np.array([bitmap(s) for s in sets], np.int64).reshape(-1, WORDS)
+            yield pa.record_batch([batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(list(map(len, sets)), pa.int64()),
+                                   *map(pa.array, bits.T)], ["doc_id", "shingles", "n", *bit_names])
+
+    bit_names = [f"bit{i}" for i in range(WORDS)]
+    sets = pin(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(
+        measure, "doc_id long, shingles binary, n long, " + ", ".join(f"{b} long" for b in bit_names)))
+    bitmaps = sets.drop("shingles")
+
+    to_leader = tiles.where("doc_id > leader").groupBy("doc_id").agg(F.min("leader").alias("doc_id_a")).withColumnRenamed("doc_id", "doc_id_b")
+    likely = to_leader.join(_side(bitmaps, "_a"), "doc_id_a").join(_side(bitmaps, "_b"), "doc_id_b").where(may_match("_a", "_b", percent))
+    links = pin(_linked(likely.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), sets, percent))
     known = components(links, "a", "b")
 
-    placed = tiles.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    placed = tiles.select("key", "doc_id").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_tiles = pin(placed.join(mixed, "key", "left_semi"))
-    left, right = (open_tiles.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "component")]) for s in "ab")
-    across = left.join(right, "key").where(
-        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b"))
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+    open_tiles = pin(placed.join(mixed, "key", "left_semi").join(bitmaps, "doc_id"))
+    across = _side(open_tiles, "_a", "key").join(_side(open_tiles, "_b", "key"), "key").where(
+        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & may_match("_a", "_b", percent))
     pairs = across.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     groups = components(links.union(_linked(pairs, sets, percent)), "a", "b")
 
