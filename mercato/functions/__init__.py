@@ -113,8 +113,3 @@ def tokens(text: str | Column) -> Column:
     """Lower-cased tokens of a text column, in order; empty for an empty or null text."""
     return F.coalesce(F.regexp_extract_all(F.lower(col(text)), F.lit(TOKEN_PATTERN), 0),
                       F.array().cast("array<string>"))
-
-
-def enum_position(c: str | Column, values: tuple[str, ...]) -> Column:
-    """Position of a value in its declared enum order (1-based, 0 if off-list), for sorting."""
-    return F.array_position(F.array(*[F.lit(v) for v in values]), col(c))

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import catalog, compare, daily, grouping, orders, quality, sales, search, sets, text, windows
-from mercato.operators.changes import Applied, checkout, keys, parties
+from mercato.operators.changes import Applied, checkout, keys, parties, store
 from mercato.operators.changes import catalog as catalog_changes
 from mercato.operators.changes import orders as order_changes
 from mercato.plans import close, dashboard, requests, sql
@@ -132,10 +132,14 @@ term_postings = on_shop(search.product_term_postings)
 
 
 def outcome_of(fn: Callable[..., Applied], **params) -> Job:
-    """A job that applies one kind of request to the shop at ``path`` and returns the per-request outcome."""
+    """A job that applies one kind of request to the shop at ``path``.
 
-    def job(spark: SparkSession, path: str) -> DataFrame:
-        return fn(Shop.read(spark, path), **params).outcome
+    It stores the changed tables and the emitted changes in a fresh folder (or in
+    ``target``) and returns the per-request outcome.
+    """
+
+    def job(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+        return store(fn(Shop.read(spark, path), **params), target or scratch_path(spark, fn.__name__))
 
     job.__name__ = fn.__name__
     job.__qualname__ = fn.__name__
@@ -144,7 +148,13 @@ def outcome_of(fn: Callable[..., Applied], **params) -> Job:
 
 
 # Quality and comparison.
-validate_constraints = on_shop(quality.validate_constraints, as_of=AS_OF)
+
+
+def validate_constraints(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Store the valid and the rejected rows of all nine tables and return the rejected ones."""
+    return quality.write_validated(Shop.read(spark, path), target or scratch_path(spark, "validated"), AS_OF)
+
+
 quality_audit = on_shop(quality.quality_audit, as_of=AS_OF)
 orphan_counts = on_shop(quality.orphan_counts)
 line_total_mismatches = on_shop(quality.line_total_mismatches)
@@ -158,7 +168,15 @@ def normalize_cells(spark: SparkSession, path: str) -> DataFrame:
 
 # Daily snapshot, key maintenance.
 daily_sales_rollup = on_shop(daily.daily_sales_rollup)
-insert_missing = on_shop(keys.payments_with_requested, as_of=AS_OF)
+
+
+def insert_missing(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Store the payments with the requested ones that they lacked, and read them back."""
+    target = target or scratch_path(spark, "payments")
+    keys.payments_with_requested(Shop.read(spark, path), AS_OF).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 assign_ids = on_shop(parties.assign_customer_ids)
 
 # Batch changes: one outcome row per request.

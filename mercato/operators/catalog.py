@@ -270,7 +270,7 @@ FROM products p LEFT JOIN order_items li ON li.product_id = p.product_id GROUP B
 """
 
 
-def same_price_pairs(shop: Shop, rows_per_task: int = 2000, max_splits: int = 256) -> DataFrame:
+def same_price_pairs(shop: Shop, rows_per_task: int = 2000) -> DataFrame:
     """Every pair of distinct products sharing exactly one price (each unordered pair once).
 
     The output of a price group is quadratic in its size, so a popular price
@@ -280,7 +280,7 @@ def same_price_pairs(shop: Shop, rows_per_task: int = 2000, max_splits: int = 25
     """
     products = shop.products.select("product_id", "product_name", "price")
     sizes = products.groupBy("price").agg(F.count(F.lit(1)).alias("_size"))
-    splits = F.least(F.lit(max_splits), F.greatest(F.lit(1), F.ceil(F.col("_size") / rows_per_task))).cast("int")
+    splits = F.greatest(F.lit(1), F.ceil(F.col("_size") / rows_per_task)).cast("int")
     sized = products.join(sizes.withColumn("_splits", splits).drop("_size"), "price")
     left = sized.select(F.col("price"), F.col("product_id").alias("product_a_id"),
                         F.col("product_name").alias("product_a"),

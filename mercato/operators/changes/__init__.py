@@ -14,7 +14,6 @@ order, runs per product in pandas.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.operators.ranking import row_numbers
-from mercato.schema import DEFAULT_AS_OF, ROW_IMAGE
+from mercato.schema import ROW_IMAGE, STORED_NAMES
 from mercato.shop import Shop
 
 OUTCOME_COLUMNS = ("seq", "accepted", "reason")
@@ -91,10 +90,6 @@ def max_id(df: DataFrame, column: str) -> Column:
     return F.coalesce(df.agg(F.max(column)).scalar(), F.lit(0)).cast("long")
 
 
-def as_of_date(as_of: dt.date) -> Column:
-    return F.lit(as_of)
-
-
 def image(**values: Column) -> Column:
     """A row image with the given fields set and the other fields null."""
     return F.struct(*[(values[f.name] if f.name in values else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -141,4 +136,16 @@ def outcome(df: DataFrame, *extra: str | Column) -> DataFrame:
     return df.select("seq", "accepted", "reason", *extra)
 
 
-DEFAULT_DAY = DEFAULT_AS_OF
+def store(applied: Applied, path: str) -> DataFrame:
+    """Write what a queue of requests did under ``path`` and return its outcome, read back.
+
+    The folders are ``outcome``, ``changes`` (numbered in request order; absent when the
+    kind emits none) and ``tables/<stored name>`` for each changed table.
+    """
+    spark = applied.outcome.sparkSession
+    applied.outcome.write.parquet(f"{path}/outcome")
+    for name, table in applied.tables.items():
+        table.write.parquet(f"{path}/tables/{STORED_NAMES.get(name, name)}")
+    if applied.changes is not None:
+        number_changes(applied.changes).write.parquet(f"{path}/changes")
+    return spark.read.parquet(f"{path}/outcome")

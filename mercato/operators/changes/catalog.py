@@ -47,7 +47,7 @@ def _name_holders(products: DataFrame, accepted: DataFrame) -> DataFrame:
     return events.withColumn("end", F.lead("start").over(nxt))
 
 
-def update_products(shop: Shop, max_rounds: int = 1000) -> Applied:
+def update_products(shop: Shop) -> Applied:
     """Overwrite products' name, price, cost and category; the last accepted request per product wins.
 
     A name is taken when another product holds it at the moment of the request,
@@ -75,14 +75,12 @@ def update_products(shop: Shop, max_rounds: int = 1000) -> Applied:
 
     decided_ok = static.filter(F.col("_candidate") & F.col("_cat")).select("seq", "product_id", "product_name")
     accepted = pin(decided_ok)
-    for _ in range(max_rounds):
+    while True:
         nxt = pin(decided_ok.join(taken_given(accepted), "seq", "left_anti"))
         moved = nxt.join(accepted, "seq", "left_anti").union(accepted.join(nxt, "seq", "left_anti"))
         accepted = nxt
         if moved.isEmpty():
             break
-    else:
-        raise RuntimeError("update_products did not settle; the request chains are longer than max_rounds")
     taken = taken_given(accepted).withColumn("_taken", F.lit(True))
     with_taken = static.join(taken, "seq", "left").withColumn("_taken", F.coalesce("_taken", F.lit(False)))
     reason = first_failing((~F.col("_exists"), "unknown_product"), (F.col("_missing"), "missing_value"),

@@ -54,7 +54,7 @@ def _line_image(prefix: str = ""):
                  price_per_unit=F.col(f"{prefix}price_per_unit"), total_price=F.col(f"{prefix}total_price"))
 
 
-def _greedy_two_keys(candidates: DataFrame, key_a: list[str], key_b: list[str], max_rounds: int) -> DataFrame:
+def _greedy_two_keys(candidates: DataFrame, key_a: list[str], key_b: list[str]) -> DataFrame:
     """Requests accepted when applied in seq order, each refused if an earlier accepted one shares either key.
 
     Decided rows are fixed round by round: a row is refused as soon as an
@@ -63,9 +63,7 @@ def _greedy_two_keys(candidates: DataFrame, key_a: list[str], key_b: list[str],
     """
     undecided = pin(candidates.select("seq", *key_a, *key_b))
     accepted = None
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            break
+    while not undecided.isEmpty():
         rows = undecided
         if accepted is not None:
             for key in (key_a, key_b):
@@ -83,14 +81,12 @@ def _greedy_two_keys(candidates: DataFrame, key_a: list[str], key_b: list[str],
             remaining = remaining.join(earliest, key, "left").filter(
                 F.col("_acc").isNull() | (F.col("_acc") > F.col("seq"))).drop("_acc")
         undecided = pin(remaining.select("seq", *key_a, *key_b))
-    else:
-        raise RuntimeError("request chains are longer than max_rounds")
     if accepted is None:
         return candidates.select("seq").limit(0)
     return accepted.select("seq")
 
 
-def add_order_items(shop: Shop, max_rounds: int = 1000) -> Applied:
+def add_order_items(shop: Shop) -> Applied:
     """Insert order lines with caller-given ids; total = quantity × the request's unit price.
 
     Both the line id and the (order, product) pair must be free, counting lines
@@ -107,7 +103,7 @@ def add_order_items(shop: Shop, max_rounds: int = 1000) -> Applied:
     bad_price = F.col("price_per_unit").isNull() | (F.col("price_per_unit") < 0)
     reqs = pin(reqs.withColumn("_static", ~bad_quantity & ~bad_price & ~F.col("_id_taken") & ~F.col("_pair_taken")
                                & F.col("_order") & F.col("_product") & F.col("order_item_id").isNotNull()))
-    accepted = _greedy_two_keys(reqs.filter("_static"), ["order_item_id"], ["order_id", "product_id"], max_rounds)
+    accepted = _greedy_two_keys(reqs.filter("_static"), ["order_item_id"], ["order_id", "product_id"])
     acc = accepted.withColumn("_acc", F.lit(True))
     flagged = reqs.join(acc, "seq", "left").withColumn("_acc", F.coalesce("_acc", F.lit(False)))
     taken_ids = flagged.filter("_acc").groupBy("order_item_id").agg(F.min("seq").alias("_id_first"))

@@ -12,29 +12,26 @@ from mercato.operators.quality import quality_audit
 from mercato.schema import DEFAULT_AS_OF
 from mercato.session import scratch_path
 from mercato.shop import Shop
-from mercato.sources.snapshots import materialize_daily_revenue, upsert_snapshot, write_snapshot
+from mercato.sources.snapshots import materialize_daily_revenue, upsert_snapshot
 
 SNAPSHOT_FOLDER = "daily_sales_snapshot"
 REVENUE_FOLDER = "daily_revenue"
 
 
 def close_day(shop: Shop, root: str, day: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF,
-              captured_at: dt.datetime | None = None, snapshot_exists: bool = False) -> DataFrame:
+              captured_at: dt.datetime | None = None) -> DataFrame:
     """Close ``day`` (default: the day before as_of) into the tables under ``root``.
 
     Returns one row per step: step, detail and rows. The audit's failed checks
-    are reported as a step, so the close records them instead of aborting.
+    are reported as a step, so the close records them instead of aborting. Days
+    closed earlier stay in the snapshot; closing a day again replaces it.
     """
     spark = shop.orders.sparkSession
     day = day or as_of - dt.timedelta(days=1)
     captured_at = captured_at or dt.datetime.combine(as_of, dt.time(0, 0))
     rollup = daily_sales_rollup(shop, day, day)
     snapshot_path = f"{root}/{SNAPSHOT_FOLDER}"
-    if snapshot_exists:
-        snapshot = upsert_snapshot(spark, snapshot_path, rollup, captured_at)
-    else:
-        write_snapshot(rollup.withColumn("captured_at", F.lit(captured_at).cast("timestamp")), snapshot_path)
-        snapshot = spark.read.parquet(snapshot_path)
+    snapshot = upsert_snapshot(spark, snapshot_path, rollup, captured_at)
     revenue = materialize_daily_revenue(shop, f"{root}/{REVENUE_FOLDER}")
     audit = quality_audit(shop, as_of)
     failed = audit.filter(~F.col("passed"))

@@ -8,18 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "mercato", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "mercato", shuffle_partitions: int | None = None,
                   **conf: str) -> SparkSession:
     """A session with the settings the library is tuned for.
 
+    Master and shuffle partitions are left as submitted unless given.
+
     AQE re-plans joins and coalesces shuffle partitions at runtime, and splits
     skewed join partitions: hot products, the house customer and the shop's own
     seller hold large shares of the rows. Streaming state (one key per change
     seq for deduplication) lives in RocksDB rather than on the JVM heap.
     """
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -28,6 +29,10 @@ def build_session(master: str = "local[*]", app_name: str = "mercato", shuffle_p
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

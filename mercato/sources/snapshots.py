@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators.sales import weighted_paid_lines
 from mercato.schema import SUM_MONEY
-from mercato.session import scratch_path
+from mercato.session import pin, scratch_path
 from mercato.shop import Shop
 
 
@@ -59,17 +60,26 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_snapshot(spark: SparkSession, path: str, rollup: DataFrame, captured_at: dt.datetime) -> DataFrame:
-    """Merge ``rollup`` rows into the snapshot at ``path`` by date, stamping ``captured_at``.
+    """Merge ``rollup`` rows into the snapshot at ``path`` by date, stamping ``captured_at`` (UTC without a zone).
 
+    A snapshot that does not exist yet is created.
     Dates in the rollup replace the stored rows; other dates keep theirs. Only
     the months the rollup touches are rewritten. The merged months are staged
     in a fresh folder first, because a table cannot be overwritten while it is
     being read.
     """
-    fresh = rollup.select(*[c for c in SNAPSHOT_COLUMNS if c != "captured_at"]) \
-        .withColumn("captured_at", F.lit(captured_at).cast(T.TimestampType()))
+    if captured_at.tzinfo is None:
+        captured_at = captured_at.replace(tzinfo=dt.timezone.utc)
+    fresh = pin(rollup.select(*[c for c in SNAPSHOT_COLUMNS if c != "captured_at"])
+                .withColumn("captured_at", F.lit(captured_at).cast(T.TimestampType())))
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        write_snapshot(fresh, path)
+        return read_snapshot(spark, path)
     months = _with_month(fresh).select("snapshot_month").distinct()
-    stored = spark.read.parquet(path)
     touched = stored.join(months, "snapshot_month", "left_semi")
     kept = touched.join(fresh.select("snapshot_date"), "snapshot_date", "left_anti")
     merged = _with_month(fresh).unionByName(kept.select(*SNAPSHOT_COLUMNS, "snapshot_month"))

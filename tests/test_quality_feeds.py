@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from mercato.operators import daily, quality
 from mercato.shop import Shop
 from mercato.streaming import feeds
