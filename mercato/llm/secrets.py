@@ -105,13 +105,13 @@ def mask_live(docs: DataFrame, owner: str = "source", repository: tuple[str, ...
     Overlapping spans become one mask. Null texts stay null.
     """
     live = _live_spans(pin(find_spans(docs, owner, list(repository))), example_owners)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    start, text = F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), F.col("doc.text")
 
     def step(state: Column, span: Column) -> Column:
-        between = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
+        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
                         F.when(span["start"] >= state["at"], F.concat(state["out"], between, F.lit(MASK))).otherwise(state["out"]).alias("out"))
 
-    masked = F.aggregate("live", start, step, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    joined = docs.join(live, docs["doc_id"].eqNullSafe(live["live_id"]), "left")
-    return joined.withColumn("text", F.when(F.col("live").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+    masked = F.aggregate("live", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    joined = docs.select(F.struct("*").alias("doc")).join(live, F.col("doc.doc_id").eqNullSafe(F.col("live_id")), "left")
+    return joined.select(*[F.when(F.col("live").isNull(), text).otherwise(masked).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

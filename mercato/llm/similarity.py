@@ -144,11 +144,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     linked when 100 x the size of the intersection of their shingle sets is at
     least ``percent`` x that of the union; a component's id is the smallest doc_id
     that links reach. A text with fewer than ``words`` words is one shingle; a null
-    or blank text has no shingle and stays alone. Only ``doc_id`` (unique) and
+    or blank text has no shingle and stays alone. A row without a doc_id takes the
+    class of an equal text, if there is one, and links nothing. Only ``doc_id`` and
     ``text`` are read, whatever other columns there are.
     """
     signed = pin(_signed(docs, words, percent))
-    filled = signed.where("n > 0")
+    filled = signed.where("n > 0 AND doc_id IS NOT NULL")
     first = filled.groupBy("digest").agg(F.min(F.struct("doc_id", "n", "keys")).alias("s"))
     distinct = first.select(F.col("s.doc_id").alias("doc_id"), F.explode("s.keys").alias("key"))
     leaders = distinct.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("members")).where("members > 1")
