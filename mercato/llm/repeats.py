@@ -41,11 +41,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Cut texts into stretches of string starts with one key: (text, start, strings, key, whether it repeats itself)."""
+    """Cut texts into stretches of string starts with one key: (text, start, strings, key, hash, whether it repeats itself)."""
     gram, none = min(GRAM, length), np.empty(0, np.int64)
     sizes = np.diff(bounds)
     if not len(sizes) or sizes.max() < length:
-        return none, none, none, none, none.astype(bool)
+        return none, none, none, none, none, none.astype(bool)
     hashes = prefix_hashes(data)
     key = _least(slice_hashes(hashes, slice(0, len(data) - gram + 1), slice(gram, None)), length - gram + 1)
     text = np.repeat(np.arange(len(sizes)), sizes)[:len(key)]
@@ -66,44 +66,43 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
         order = np.lexsort((string, owner))
         owner, string = owner[order], string[order]
         inner[owner[1:][(owner[1:] == owner[:-1]) & (string[1:] == string[:-1])]] = True
-    return text[first], first - bounds[text[first]], count, key[first].view(np.int64), inner
+    whole = slice_hashes(hashes, first, first + count - 1 + length)
+    return text[first], first - bounds[text[first]], count, key[first].view(np.int64), whole.view(np.int64), inner
 
 
 def _keyed(docs: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids, marks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "mark"))
             for first, _, data, bounds in blocks(batch, "text"):
-                text, start, count, key, inner = stretches(data, bounds, length)
-                yield pa.record_batch([pa.array(ids[first + text]), pa.array(start), pa.array(count), pa.array(key), pa.array(inner)],
-                                      ["doc_id", "start", "strings", "key", "inner"])
+                text, *columns = stretches(data, bounds, length)
+                yield pa.record_batch([pa.array(ids[first + text]), pa.array(marks[first + text]), *map(pa.array, columns)],
+                                      ["doc_id", "mark", "start", "strings", "key", "hash", "inner"])
 
-    return docs.mapInArrow(cut, "doc_id long, start long, strings long, key long, inner boolean")
+    return docs.mapInArrow(cut, "doc_id long, mark int, start long, strings long, key long, hash long, inner boolean")
 
 
 def _with_text(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The stretches of each document's list, with their bytes and a digest of these."""
+    """(key, hash, own): the bytes of the wanted stretches."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, listed in zip(*(batch.column(c) for c in ("doc_id", "text", "listed")), strict=True):
-                data, rows = text.as_py().encode(), []
-                for s in listed.as_py():
-                    own = data[s["start"]:s["start"] + s["strings"] - 1 + length]
-                    rows.append((doc_id.as_py(), s["start"], s["strings"], s["key"], s["inner"], hashlib.blake2b(own, digest_size=16).digest(), own))
-                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["doc_id", "start", "strings", "key", "inner", "digest", "own"])
+            for text, listed in zip(batch.column("text"), batch.column("listed"), strict=True):
+                data, rows = text.as_py().encode(), listed.as_py()
+                yield pa.record_batch([pa.array([s["key"] for s in rows]), pa.array([s["hash"] for s in rows]),
+                                       pa.array([data[s["start"]:s["start"] + s["strings"] - 1 + length] for s in rows])], ["key", "hash", "own"])
 
-    listed = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "key", "inner")).alias("listed"))
-    return docs.join(listed, "doc_id").mapInArrow(
-        fetch, "doc_id long, start long, strings long, key long, inner boolean, digest binary, own binary")
+    listed = wanted.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "strings", "key", "hash")).alias("listed"))
+    return docs.join(listed, ["doc_id", "mark"]).select("text", "listed").mapInArrow(fetch, "key long, hash long, own binary")
 
 
 def _sorted_repeats(shards: DataFrame, length: int) -> DataFrame:
-    """(digest, at): where repeated strings start in each stretch, by suffix arrays over whole keys."""
+    """(key, hash, at): where repeated strings start in each stretch, by suffix arrays over whole keys."""
 
-    def decide(rows: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-        text = np.frombuffer(b"".join(own + b"\0" for _, own in rows), np.uint8).astype(np.int64) + 1
-        ends = np.cumsum([len(own) + 1 for _, own in rows])
+    def decide(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        keys, hashes, owns = zip(*rows, strict=True)
+        text = np.frombuffer(b"".join(own + b"\0" for own in owns), np.uint8).astype(np.int64) + 1
+        ends = np.cumsum([len(own) + 1 for own in owns])
         text[ends - 1] = 257
         inside = np.ones(len(text), bool)
         for end in ends:
@@ -111,21 +110,21 @@ def _sorted_repeats(shards: DataFrame, length: int) -> DataFrame:
         found = np.flatnonzero(repeated_starts(text, inside, length))
         cuts = np.searchsorted(found, np.concatenate(([0], ends)))
         at = [found[a:b] - s for a, b, s in zip(cuts, cuts[1:], [0, *ends[:-1]], strict=False)]
-        return pa.record_batch([pa.array([d for d, _ in rows], pa.binary()), pa.array(at, pa.list_(pa.int64()))], ["digest", "at"])
+        return pa.record_batch([pa.array(keys), pa.array(hashes), pa.array(at, pa.list_(pa.int64()))], ["key", "hash", "at"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
         for batch in batches:
-            for key, digest, own in zip(*(batch.column(c).to_pylist() for c in ("key", "digest", "own")), strict=True):
+            for key, hashed, own in zip(*(batch.column(c).to_pylist() for c in ("key", "hash", "own")), strict=True):
                 if size > SORT_BYTES and key != last:
                     yield decide(rows)
                     rows, size = [], 0
-                rows.append((digest, own))
+                rows.append((key, hashed, own))
                 size, last = size + len(own), key
         if rows:
             yield decide(rows)
 
-    return shards.select("key", "digest", "own").repartition("key").sortWithinPartitions("key").mapInArrow(sort, "digest binary, at array<long>")
+    return shards.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "key long, hash long, at array<long>")
 
 
 def _counted_repeats(stretches_: DataFrame, length: int) -> DataFrame:
@@ -133,13 +132,14 @@ def _counted_repeats(stretches_: DataFrame, length: int) -> DataFrame:
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for digest, own in zip(batch.column("digest").to_pylist(), batch.column("own").to_pylist(), strict=True):
-                hashed = [hashlib.blake2b(own[i:i + length], digest_size=16).digest() for i in range(len(own) - length + 1)]
-                yield pa.record_batch([pa.array([digest] * len(hashed)), pa.array(range(len(hashed)), pa.int64()), pa.array(hashed)], ["digest", "i", "string"])
+            for key, hashed, own in zip(*(batch.column(c).to_pylist() for c in ("key", "hash", "own")), strict=True):
+                found = [hashlib.blake2b(own[i:i + length], digest_size=16).digest() for i in range(len(own) - length + 1)]
+                yield pa.record_batch([pa.array([key] * len(found)), pa.array([hashed] * len(found)), pa.array(range(len(found)), pa.int64()),
+                                       pa.array(found)], ["key", "hash", "i", "string"])
 
-    each = stretches_.select("digest", "own").mapInArrow(strings, "digest binary, i long, string binary")
+    each = stretches_.mapInArrow(strings, "key long, hash long, i long, string binary")
     twice = each.groupBy("string").count().where("count > 1").select("string")
-    return each.join(twice, "string", "left_semi").groupBy("digest").agg(F.collect_list("i").alias("at"))
+    return each.join(twice, "string", "left_semi").groupBy("key", "hash").agg(F.collect_list("i").alias("at"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False) -> DataFrame:
@@ -148,11 +148,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False)
     Texts are UTF-8 bytes; strings never cross documents, overlapping occurrences
     count, and all are judged on the input. One row per document: doc_id, n_bytes,
     n_removed, n_spans (maximal removed runs), kept_sha256 (of the remaining bytes,
-    joined) and with ``keep_text`` these bytes as ``kept``. A null text is empty. Only
-    ``doc_id`` (unique, not null) and ``text`` are read.
+    joined) and with ``keep_text`` these bytes as ``kept``. A null text is empty. Rows that
+    repeat a doc_id are documents of their own; rows without one are left out. Only
+    ``doc_id`` and ``text`` are read.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("mark", F.hash("text"))
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         path = scratch_path(spark, name)
@@ -161,19 +162,20 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False)
 
     cut = stored(_keyed(texts, length), "stretches")
     keys = cut.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("inner").alias("any_inner")).where("n > 1 OR any_inner").select("key")
-    found = stored(_with_text(texts, cut.join(keys, "key", "left_semi"), length), "candidates")
-
-    distinct = found.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("copies"), F.max("inner").alias("inner"), F.max(F.length("own")).alias("size"))
-    per_key = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("inner").alias("any_inner"), F.sum("size").alias("key_bytes"))
-    unsure = distinct.join(per_key.where("kinds > 1 OR any_inner"), "key").select("key", "digest", "key_bytes")
-    open_ = found.select("key", "digest", "own").distinct().join(unsure, ["key", "digest"])
-    sorted_ = _sorted_repeats(open_.where(F.col("key_bytes") <= KEY_BYTES), length)
-    counted = _counted_repeats(open_.where(F.col("key_bytes") > KEY_BYTES), length)
+    shared = stored(cut.join(keys, "key", "left_semi"), "shared-stretches")
+
+    distinct = shared.groupBy("key", "hash").agg(F.count(F.lit(1)).alias("copies"), F.max("inner").alias("inner"),
+                                                 F.min(F.struct("doc_id", "mark", "start", "strings")).alias("one"))
+    per_key = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("inner").alias("any_inner"),
+                                          F.sum(F.col("one.strings") + length).alias("key_bytes"))
+    unsure = distinct.join(per_key.where("kinds > 1 OR any_inner"), "key").select("key", "hash", "key_bytes", "one.*")
+    sorted_ = _sorted_repeats(_with_text(texts, unsure.where(F.col("key_bytes") <= KEY_BYTES), length), length)
+    counted = _counted_repeats(_with_text(texts, unsure.where(F.col("key_bytes") > KEY_BYTES), length), length)
     repeated = sorted_.union(counted).where(F.size("at") > 0)
 
-    copied = distinct.where("copies > 1").select("digest", F.lit(None).cast("array<long>").alias("at"))
-    once = distinct.where("copies = 1").select("digest").join(repeated, "digest")
-    spans = found.select("doc_id", "start", "strings", "digest").join(copied.union(once), "digest").groupBy("doc_id").agg(
+    copied = distinct.where("copies > 1").select("key", "hash", F.lit(None).cast("array<long>").alias("at"))
+    once = distinct.where("copies = 1").select("key", "hash").join(repeated, ["key", "hash"])
+    spans = shared.select("doc_id", "mark", "start", "strings", "key", "hash").join(copied.union(once), ["key", "hash"]).groupBy("doc_id", "mark").agg(
         F.collect_list(F.struct("start", "strings", "at")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,6 +201,6 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False)
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                   ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    out = texts.join(spans, "doc_id", "left").mapInArrow(
+    out = texts.join(spans, ["doc_id", "mark"], "left").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return out if keep_text else out.drop("kept")
