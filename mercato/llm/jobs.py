@@ -63,7 +63,7 @@ def balanced_shards(spark: SparkSession, path: str) -> DataFrame:
     shards = scratch_path(spark, "shards")
     resharding.rewrite(docs, placed, shards)
     text = F.coalesce("text", F.lit(""))
-    return spark.read.parquet(shards).select("doc_id", "size", F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
+    return resharding.read_shards(docs, placed, 16, shards).select("doc_id", "size", F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
                                              "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -55,7 +55,7 @@ def min_cost_flow(supply: list[int], demand: list[int]) -> list[list[int]]:
 
 
 def plan(docs: DataFrame, old_shard: str, shards: int, weights: list[int] | None = None) -> DataFrame:
-    """The new place of every document: doc_id, size, old_shard, shard and slot.
+    """The new place of every document: doc_id, text_hash, size, old_shard, shard and slot.
 
     ``old_shard`` is an integer column from 0 on; null counts as 0. Shards get bytes
     in proportion to ``weights`` (equal by default), to within a document or two at
@@ -63,7 +63,7 @@ def plan(docs: DataFrame, old_shard: str, shards: int, weights: list[int] | None
     Slots number a shard's documents by doc_id, from 0 without gaps. Repeated rows
     are placed each; an empty table gives an empty plan.
     """
-    sized = docs.select("doc_id", F.coalesce(F.octet_length("text") + 1, F.lit(1)).cast("long").alias("size"),
+    sized = docs.select("doc_id", F.hash("text").alias("text_hash"), F.coalesce(F.octet_length("text") + 1, F.lit(1)).cast("long").alias("size"),
                         F.coalesce(F.col(old_shard), F.lit(0)).cast("int").alias("old_shard"))
     sizes = {r.old_shard: r.size for r in sized.groupBy("old_shard").agg(F.sum("size").alias("size")).collect()}  # a row per shard
     supply = [sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)]
@@ -76,10 +76,17 @@ def plan(docs: DataFrame, old_shard: str, shards: int, weights: list[int] | None
     placed = running_sums(sized, [F.col("doc_id")], {"until": F.col("size")}, by=["old_shard"])
     middle = F.col("until") - F.expr("size div 2") - 1
     moved = placed.join(F.broadcast(blocks), (F.col("old_shard") == F.col("from_shard")) & (middle >= F.col("first")) & (middle < F.col("last")))
-    numbered = row_numbers(moved.select("doc_id", "size", "old_shard", "shard"), [F.col("doc_id")], by=["shard"], name="slot")
+    numbered = row_numbers(moved.select("doc_id", "text_hash", "size", "old_shard", "shard"), [F.col("doc_id")], by=["shard"], name="slot")
     return numbered.withColumn("slot", F.col("slot").cast("long") - 1)
 
 
+def _with_text(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Placed documents with their texts; rows that repeat a document each get its text once."""
+    texts = docs.select("doc_id", "text", F.hash("text").alias("text_hash")).dropDuplicates(["doc_id", "text_hash"])
+    same = placed["doc_id"].eqNullSafe(texts["doc_id"]) & (placed["text_hash"] == texts["text_hash"])
+    return placed.join(texts, same).select(placed["doc_id"], "text", "size", "old_shard", "slot", "shard")
+
+
 def rewrite(docs: DataFrame, placed: DataFrame, path: str) -> None:
     """Write the shards whose documents change, one folder per shard, with their new place.
 
@@ -87,5 +94,13 @@ def rewrite(docs: DataFrame, placed: DataFrame, path: str) -> None:
     """
     moved = placed.where("shard <> old_shard")
     affected = moved.select("shard").union(moved.select("old_shard")).distinct()
-    texts = docs.select("doc_id", "text")
-    placed.join(affected, "shard", "left_semi").join(texts, "doc_id").write.partitionBy("shard").parquet(path)
+    _with_text(docs, placed.join(affected, "shard", "left_semi")).write.partitionBy("shard").parquet(path)
+
+
+def read_shards(docs: DataFrame, placed: DataFrame, shards: int, path: str) -> DataFrame:
+    """Every document in its new shard: rewritten shards from ``path``, those left alone from ``docs``."""
+    written = docs.sparkSession.read.schema("doc_id long, text string, size long, old_shard int, slot long, shard int").parquet(path)
+    found = [r.shard for r in written.select("shard").distinct().collect()]  # a row per shard
+    if len(found) == shards:
+        return written
+    return written.unionByName(_with_text(docs, placed.where(~F.col("shard").isin(found))))

@@ -34,5 +34,11 @@ def test_shards_are_even_and_slots_gapless(spark, tmp_path):
     assert {r.doc_id: r.text for r in written.collect()} == dict(enumerate(texts, 1))
 
 
-def test_empty_table(spark):
-    assert resharding.plan(corpus(spark, ["x"]).limit(0).withColumn("old", F.lit(0)), "old", 4).count() == 0
+def test_repeated_rows_and_shards_left_alone(spark, tmp_path):
+    docs = corpus(spark, ["aaaa", "bbbb", None]).withColumn("old", F.when(F.col("doc_id") == 2, 1).otherwise(0))
+    for name, table, shards in (("even", docs.where("doc_id < 3"), 2), ("repeated", docs.union(docs), 3), ("empty", docs.limit(0), 2)):
+        placed = resharding.plan(table, "old", shards)
+        resharding.rewrite(table, placed, f"{tmp_path}/{name}")
+        rows = resharding.read_shards(table, placed, shards, f"{tmp_path}/{name}").collect()
+        assert sorted((r.doc_id, r.text or "") for r in rows) == sorted((r.doc_id, r.text or "") for r in table.collect())
+        assert len({(r.shard, r.slot) for r in rows}) == len(rows)
