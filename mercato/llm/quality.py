@@ -1,62 +1,91 @@
 """A quality filter by language-model perplexity.
 
-An interpolated modified Kneser-Ney model of character trigrams is trained on all
-trusted texts. Clean prose of a language is about equally surprising throughout;
-menus, shouting, symbol runs and garbled lines are not. A document is kept unless
-its perplexity is beyond a quantile of the trusted documents in its language.
-
-Characters fall into ``SYMBOLS`` classes, so the model has at most SYMBOLS^3
-trigrams whatever the corpus, which is why it can be broadcast for scoring.
+An interpolated modified Kneser-Ney model of characters is trained on all trusted
+texts. Clean prose of a language is about equally surprising throughout; menus,
+shouting, symbol runs and garbled lines are not. A document is kept unless its
+perplexity is beyond a quantile of the trusted documents in its language.
+
+The model has the orders 1, 2, 3 and ``LONG``. Characters fall into ``SYMBOLS``
+classes, so the three short orders have at most SYMBOLS^3 entries and are broadcast.
+The long order grows with the corpus: its counts stay a table sharded by gram. The
+most frequent grams, one per slot of a table of fixed size, are broadcast too; the
+grams of a document that this table lacks are joined with the sharded counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mercato.session import pin
 
 SYMBOLS = 128
+LONG = 5
+SLOTS = 2**19 - 1
 LANGUAGES = 1000
+BLOCK = 1 << 22
+
+
+class Model(NamedTuple):
+    """``short``: probabilities of all trigrams; ``slots`` and ``frequent``: the long gram in each slot and
+    its log2 probability; ``own`` (gram, own) and ``down`` (context, weight): the sharded long order."""
+
+    short: np.ndarray
+    slots: np.ndarray
+    frequent: np.ndarray
+    own: DataFrame
+    down: DataFrame
 
 
 def symbols(text: str) -> np.ndarray:
     """A class per character: ASCII by itself, the rest by hash in the 32 places of the control characters.
 
-    White-space runs count as one space; two spaces start the text.
+    White-space runs count as one space; LONG - 1 spaces start the text.
     """
-    codes = np.frombuffer(f"  {' '.join(text.split())}".encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
+    codes = np.frombuffer(f"{' ' * (LONG - 1)}{' '.join(text.split())}".encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
     return np.where(codes < SYMBOLS, codes, (codes * 2654435761 >> 7) % 32)
 
 
-def trigrams(text: str) -> np.ndarray:
-    codes = symbols(text)
-    return (codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:]
+def long_grams(text: str | None) -> np.ndarray:
+    """The gram that ends at each character, as a number in base SYMBOLS."""
+    codes = symbols(text or "")
+    size = len(codes) - LONG + 1
+    grams = codes[:size].copy()
+    for i in range(1, LONG):
+        grams *= SYMBOLS
+        grams += codes[i:i + size]
+    return grams
+
 
+def count_grams(trusted: DataFrame) -> DataFrame:
+    """Long-gram counts (gram, n) over every text: summed per block of texts, then shuffled and summed per gram."""
 
-def count_trigrams(trusted: DataFrame) -> DataFrame:
-    """Trigram counts (gram, n) over every text: summed per task, then shuffled and summed per trigram."""
+    def counted(block: list[np.ndarray]) -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate(block), return_counts=True)
+        return pa.record_batch([pa.array(grams), pa.array(n)], ["gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**3, np.int64)
+        block, held = [], 0
         for batch in batches:
             for text in batch.column("text"):
-                grams, n = np.unique(trigrams(text.as_py() or ""), return_counts=True)
-                total[grams] += n
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
+                block.append(long_grams(text.as_py()))
+                held += len(block[-1])
+                if held >= BLOCK:
+                    yield counted(block)
+                    block, held = [], 0
+        if block:
+            yield counted(block)
 
     return trusted.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
-    """One order's (gram, own, context, weight): discounted share of its context, and the mass the context gives down.
+    """One order's (gram, n, own, context, weight): discounted share of its context, and the mass the context gives down.
 
     Modified Kneser-Ney discounts counts of 1, 2 and more by three amounts, estimated
     from how many grams were counted one to four times.
@@ -67,63 +96,83 @@ def _discounted(counts: DataFrame) -> DataFrame:
     discount = F.when(F.col("n") == 1, by_count[0]).when(F.col("n") == 2, by_count[1]).otherwise(F.least(F.col("n"), F.lit(by_count[2])))
     shares = counts.withColumn("context", F.expr(f"gram div {SYMBOLS}")).withColumn("discount", discount)
     totals = shares.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("weight"))
-    return shares.join(totals, "context").select("gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("own"), "context", "weight")
+    return shares.join(totals, "context").select("gram", "n", ((F.col("n") - F.col("discount")) / F.col("total")).alias("own"), "context", "weight")
 
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Log2 probability of every trigram's last character given the first two, as float32 at the trigram's index.
+def short_orders(counts: DataFrame) -> np.ndarray:
+    """Probability of every trigram's last character given the first two, at the trigram's index.
 
-    The count tables of the orders are sharded by gram and joined from the lowest
-    order up. What reaches the driver has at most SYMBOLS^3 rows. Without any text
-    all characters are equally likely.
+    A short gram counts once per different longer gram that it ends. Each order has at
+    most SYMBOLS^3 rows. Without any text all characters are equally likely.
     """
-    three = pin(count_trigrams(trusted))
-    two = three.groupBy((F.col("gram") % SYMBOLS**2).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-    one = two.groupBy((F.col("gram") % SYMBOLS).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-
-    p1 = np.full(SYMBOLS, 1.0)
+    p = np.full(SYMBOLS, 1.0)
+    three, two, one = [counts := counts.groupBy((F.col("gram") % SYMBOLS**k).alias("gram")).agg(F.count(F.lit(1)).alias("n")) for k in (3, 2, 1)]
     for gram, n in one.collect():
-        p1[gram] += n
-    p1 /= p1.sum()
-    lowest = trusted.sparkSession.createDataFrame(list(enumerate(p1.tolist())), "last long, p double")
-    pairs = _discounted(two).join(lowest, F.col("gram") % SYMBOLS == F.col("last")).select(
-        F.col("gram").alias("pair"), (F.col("own") + F.col("weight") * F.col("p")).alias("p"), F.col("context").alias("before"), F.col("weight").alias("down"))
-    known = pairs.toPandas()
-    p2 = np.tile(p1, (SYMBOLS, 1))
-    down = known.drop_duplicates("before")
-    p2[down.before] *= down.down.to_numpy()[:, None]
-    p2 = p2.reshape(-1)
-    p2[known.pair] = known.p
-    full = _discounted(three).join(pairs.select("pair", "p"), F.col("gram") % SYMBOLS**2 == F.col("pair")).select(
-        "gram", (F.col("own") + F.col("weight") * F.col("p")).alias("p"), "context", "weight").toPandas()
-    p3 = np.tile(p2.reshape(SYMBOLS, SYMBOLS), (SYMBOLS, 1, 1)).reshape(SYMBOLS**2, SYMBOLS)
-    down = full.drop_duplicates("context")
-    p3[down.context] *= down.weight.to_numpy()[:, None]
-    p3 = p3.reshape(-1)
-    p3[full.gram] = full.p
-    return np.log2(p3).astype(np.float32)
-
-
-def perplexity(model: np.ndarray, text: str | None) -> float | None:
-    """Per character; null for a null or blank text."""
-    grams = trigrams(text or "")
-    return float(2 ** -model[grams].mean(dtype=np.float64)) if len(grams) else None
-
-
-def language_limits(docs: DataFrame, marks: DataFrame, model: Broadcast, quantile: float, slack: float) -> tuple[dict[str, float], float]:
-    """Perplexity limits from the trusted documents: per language, for the ``LANGUAGES`` with most of them, and overall."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        p[gram] += n
+    p /= p.sum()
+    for order in (two, three):
+        seen = _discounted(order).toPandas()
+        lower = np.tile(p.reshape(-1, SYMBOLS), (SYMBOLS, 1))
+        down = seen.drop_duplicates("context")
+        lower[down.context] *= down.weight.to_numpy()[:, None]
+        p = lower.reshape(-1)
+        p[seen.gram] += seen.own
+    return p
+
+
+def train(trusted: DataFrame) -> Model:
+    """The model of all texts in ``trusted``. At most SYMBOLS^3 + SLOTS rows reach the driver."""
+    counts = pin(count_grams(trusted))
+    short = short_orders(counts)
+    long = pin(_discounted(counts))
+    best = F.max_by(F.struct("gram", "own", "weight"), F.struct("n", "gram")).alias("best")
+    top = long.groupBy(F.col("gram") % SLOTS).agg(best).select("best.*").toPandas()
+    slots, frequent = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS, np.float32)
+    at = top.gram.to_numpy(np.int64) % SLOTS
+    slots[at] = top.gram
+    frequent[at] = np.log2(top.own + top.weight * short[top.gram.to_numpy(np.int64) % SYMBOLS**3])
+    return Model(short, slots, frequent, long.select("gram", "own"), long.groupBy("context").agg(F.first("weight").alias("weight")))
+
+
+def perplexities(docs: DataFrame, model: Model) -> DataFrame:
+    """(doc_id, lang, digest, perplexity per character) for each row of ``docs``; null for a null or blank text."""
+    tables = docs.sparkSession.sparkContext.broadcast((model.short.astype(np.float32), model.slots, model.frequent))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short, slots, frequent = tables.value
         for batch in batches:
-            scores = [perplexity(model.value, t.as_py()) for t in batch.column("text")]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("lang"), pa.array(scores, pa.float64())], ["doc_id", "lang", "perplexity"])
-
-    scores = docs.select("doc_id", "lang", "text").mapInArrow(score, "doc_id long, lang string, perplexity double")
-    trusted = pin(scores.join(marks, "doc_id", "left_semi").select("lang", "perplexity"))
+            sizes, known, missed, ends = [], [], [np.empty((2, 0), np.int64)], [0]
+            for text in batch.column("text"):
+                grams = long_grams(text.as_py())
+                slot = grams % SLOTS
+                hit = slots[slot] == grams
+                sizes.append(len(grams))
+                known.append(float(frequent[slot[hit]].sum(dtype=np.float64)))
+                missed.append(np.stack(np.unique(grams[~hit], return_counts=True)))
+                ends.append(ends[-1] + missed[-1].shape[1])
+            grams, times = np.concatenate(missed, axis=1)
+            rare = pa.StructArray.from_arrays([pa.array(grams), pa.array(times.astype(np.int32)), pa.array(short[grams % SYMBOLS**3])], ["gram", "times", "lower"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("lang"), batch.column("digest"), pa.array(sizes, pa.int64()), pa.array(known, pa.float64()),
+                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)], ["doc_id", "lang", "digest", "size", "known", "rare"])
+
+    shape = "doc_id long, lang string, digest long, size long, known double, rare array<struct<gram:long,times:int,lower:float>>"
+    found = pin(docs.select("doc_id", "lang", "text", F.xxhash64("text", "lang").alias("digest")).mapInArrow(look_up, shape))
+    found = found.withColumn("row", F.monotonically_increasing_id())
+    rare = found.select("row", F.inline("rare"))
+    counted = (rare.select("gram").distinct().join(model.own, "gram", "left").withColumn("context", F.expr(f"gram div {SYMBOLS}"))
+               .join(model.down, "context", "left").select("gram", F.coalesce("own", F.lit(0.0)).alias("own"), F.coalesce("weight", F.lit(1.0)).alias("weight")))
+    logs = rare.join(counted, "gram").groupBy("row").agg(F.sum(F.col("times") * F.log2(F.col("own") + F.col("weight") * F.col("lower"))).alias("counted"))
+    mean = (F.col("known") + F.coalesce("counted", F.lit(0.0))) / F.col("size")
+    return found.drop("rare").join(logs, "row", "left").select("doc_id", "lang", "digest", F.when(F.col("size") > 0, F.pow(F.lit(2.0), -mean)).alias("perplexity"))
+
+
+def with_limits(scores: DataFrame, marks: DataFrame, quantile: float, slack: float) -> DataFrame:
+    """Add ``limit``: from the trusted documents of the row's language, for the ``LANGUAGES`` with most of them, else from all."""
+    trusted = scores.join(marks, "doc_id", "left_semi").where("perplexity IS NOT NULL")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit")
     most = trusted.where("lang IS NOT NULL").groupBy("lang").agg(limit, F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
     overall = trusted.agg(limit).first()["limit"]
-    return {r["lang"]: r["limit"] for r in most.where("limit IS NOT NULL").collect()}, float("inf") if overall is None else overall
+    return scores.join(F.broadcast(most.drop("n")), "lang", "left").fillna(float("inf") if overall is None else overall, "limit")
 
 
 def accept(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.5, score: str = "perplexity") -> DataFrame:
@@ -138,15 +187,9 @@ def accept(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: f
     are, repeated rows too; a column already named ``score`` is replaced.
     """
     marks = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "text").join(marks, "doc_id", "left_semi")
-    model = docs.sparkSession.sparkContext.broadcast(train(trusted))
-    limits, overall = language_limits(docs, marks, model, quantile, slack)
-    docs = docs.drop(score)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [perplexity(model.value, t.as_py()) for t in batch.column("text")]
-            good = [s is not None and s <= limits.get(lang, overall) for s, lang in zip(scores, batch.column("lang").to_pylist(), strict=True)]
-            yield batch.append_column(score, pa.array(scores, pa.float64())).filter(pa.array(good, pa.bool_()))
-
-    return docs.mapInArrow(keep, T.StructType([*docs.schema.fields, T.StructField(score, T.DoubleType())]))
+    scores = pin(perplexities(docs, train(docs.select("doc_id", "text").join(marks, "doc_id", "left_semi"))))
+    kept = with_limits(scores, marks, quantile, slack).where("perplexity <= limit").select(
+        F.col("doc_id").alias("_scored_id"), F.col("digest").alias("_scored_digest"), F.col("perplexity").alias(score)).dropDuplicates(["_scored_id", "_scored_digest"])
+    keyed = docs.drop(score).withColumn("_digest", F.xxhash64("text", "lang"))
+    same = keyed["doc_id"].eqNullSafe(kept["_scored_id"]) & (keyed["_digest"] == kept["_scored_digest"])
+    return keyed.join(kept, same).drop("_digest", "_scored_id", "_scored_digest")

@@ -16,8 +16,27 @@ def junk(seed: int) -> str:
 
 def test_probabilities_sum_to_one(spark):
     model = quality.train(corpus(spark, [prose(i, 80) for i in range(20)] + [None, ""]))
-    sums = np.exp2(model.reshape(-1, quality.SYMBOLS).astype(np.float64)).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-3)
+    short = model.short.reshape(-1, quality.SYMBOLS)
+    assert np.allclose(short.sum(axis=1), 1)
+    own = model.own.toPandas()
+    sums = own.groupby(own.gram // quality.SYMBOLS).own.sum()
+    down = model.down.toPandas().set_index("context").weight
+    assert np.allclose(sums + down[sums.index], 1), "what a context does not give its own grams goes to the short orders"
+
+
+def test_frequent_and_joined_grams_give_the_plain_model(spark, monkeypatch):
+    """With few slots most grams come from the sharded counts; the result stays that of a direct evaluation."""
+    monkeypatch.setattr(quality, "SLOTS", 101)
+    docs = corpus(spark, [prose(i, 40) for i in range(12)] + [junk(1), None, " "])
+    model = quality.train(docs.where("doc_id <= 8"))
+    own = {r.gram: r.own for r in model.own.collect()}
+    down = {r.context: r.weight for r in model.down.collect()}
+    found = {r.doc_id: r.perplexity for r in quality.perplexities(docs, model).collect()}
+    assert len(found) == 15 and found[14] is None and found[15] is None
+    for doc in docs.where("doc_id <= 13").collect():
+        grams = quality.long_grams(doc.text).tolist()
+        logs = [np.log2(own.get(g, 0) + down.get(g // quality.SYMBOLS, 1) * model.short[g % quality.SYMBOLS**3]) for g in grams]
+        assert np.isclose(found[doc.doc_id], 2 ** -np.mean(logs), rtol=1e-4)
 
 
 def test_held_out_documents(spark):
