@@ -8,8 +8,8 @@ perplexity is beyond a quantile of the trusted documents in its language.
 The model has the orders 1, 2, 3 and ``LONG``. Characters fall into ``SYMBOLS``
 classes, so the three short orders have at most SYMBOLS^3 entries and are broadcast.
 The long order grows with the corpus: its counts stay a table sharded by gram. The
-most frequent grams, one per slot of a table of fixed size, are broadcast too; the
-grams of a document that this table lacks are joined with the sharded counts.
+most frequent grams, ``FREQUENT`` at most, are broadcast too; the grams of a document
+that are not among them are joined with the sharded counts.
 """
 
 from __future__ import annotations
@@ -26,18 +26,18 @@ from mercato.session import pin
 
 SYMBOLS = 128
 LONG = 5
-SLOTS = 2**19 - 1
+FREQUENT = 1 << 19
 LANGUAGES = 1000
 BLOCK = 1 << 22
 
 
 class Model(NamedTuple):
-    """``short``: probabilities of all trigrams; ``slots`` and ``frequent``: the long gram in each slot and
-    its log2 probability; ``own`` (gram, own) and ``down`` (context, weight): the sharded long order."""
+    """``short``: probabilities of all trigrams; ``frequent``: the most frequent long grams, sorted, and ``logs`` their
+    log2 probabilities; ``own`` (gram, own) and ``down`` (context, weight): the sharded long order."""
 
     short: np.ndarray
-    slots: np.ndarray
     frequent: np.ndarray
+    logs: np.ndarray
     own: DataFrame
     down: DataFrame
 
@@ -120,48 +120,62 @@ def short_orders(counts: DataFrame) -> np.ndarray:
     return p
 
 
+def most_frequent(long: DataFrame) -> DataFrame:
+    """The grams above a count that at most FREQUENT of them exceed, found from a histogram of the counts' magnitudes."""
+    size = F.floor(F.log2("n") * 8)
+    room, least = FREQUENT, 0
+    for r in long.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("grams")).orderBy(F.desc("size")).collect():
+        room -= r["grams"]
+        if room < 0:
+            least = r["size"] + 1
+            break
+    return long.where(size >= least)
+
+
 def train(trusted: DataFrame) -> Model:
-    """The model of all texts in ``trusted``. At most SYMBOLS^3 + SLOTS rows reach the driver."""
+    """The model of all texts in ``trusted``. At most SYMBOLS^3 + FREQUENT rows reach the driver."""
     counts = pin(count_grams(trusted))
     short = short_orders(counts)
     long = pin(_discounted(counts))
-    best = F.max_by(F.struct("gram", "own", "weight"), F.struct("n", "gram")).alias("best")
-    top = long.groupBy(F.col("gram") % SLOTS).agg(best).select("best.*").toPandas()
-    slots, frequent = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS, np.float32)
-    at = top.gram.to_numpy(np.int64) % SLOTS
-    slots[at] = top.gram
-    frequent[at] = np.log2(top.own + top.weight * short[top.gram.to_numpy(np.int64) % SYMBOLS**3])
-    return Model(short, slots, frequent, long.select("gram", "own"), long.groupBy("context").agg(F.first("weight").alias("weight")))
+    top = most_frequent(long).select("gram", "own", "weight").toPandas().sort_values("gram")
+    grams = np.append(top.gram.to_numpy(np.int64), np.iinfo(np.int64).max)
+    logs = np.append(np.log2(top.own + top.weight * short[grams[:-1] % SYMBOLS**3]), 0)
+    return Model(short, grams, logs, long.select("gram", "own"), long.groupBy("context").agg(F.first("weight").alias("weight")))
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, lang, digest, perplexity per character) for each row of ``docs``; null for a null or blank text."""
-    tables = docs.sparkSession.sparkContext.broadcast((model.short.astype(np.float32), model.slots, model.frequent))
+    tables = docs.sparkSession.sparkContext.broadcast((model.short, model.frequent, model.logs))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        short, slots, frequent = tables.value
+        _, frequent, logs = tables.value
         for batch in batches:
-            sizes, known, missed, ends = [], [], [np.empty((2, 0), np.int64)], [0]
+            sizes, known, rare, ends = [], [], [np.empty((2, 0), np.int64)], [0]
             for text in batch.column("text"):
-                grams = long_grams(text.as_py())
-                slot = grams % SLOTS
-                hit = slots[slot] == grams
-                sizes.append(len(grams))
-                known.append(float(frequent[slot[hit]].sum(dtype=np.float64)))
-                missed.append(np.stack(np.unique(grams[~hit], return_counts=True)))
-                ends.append(ends[-1] + missed[-1].shape[1])
-            grams, times = np.concatenate(missed, axis=1)
-            rare = pa.StructArray.from_arrays([pa.array(grams), pa.array(times.astype(np.int32)), pa.array(short[grams % SYMBOLS**3])], ["gram", "times", "lower"])
+                grams, times = np.unique(long_grams(text.as_py()), return_counts=True)
+                at = np.searchsorted(frequent, grams)
+                hit = frequent[at] == grams
+                sizes.append(int(times.sum()))
+                known.append(float(logs[at[hit]] @ times[hit]))
+                rare.append(np.stack([grams[~hit], times[~hit]]))
+                ends.append(ends[-1] + rare[-1].shape[1])
+            grams, times = np.concatenate(rare, axis=1)
+            pairs = pa.StructArray.from_arrays([pa.array(grams), pa.array(times.astype(np.int32))], ["gram", "times"])
             yield pa.record_batch([batch.column("doc_id"), batch.column("lang"), batch.column("digest"), pa.array(sizes, pa.int64()), pa.array(known, pa.float64()),
-                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)], ["doc_id", "lang", "digest", "size", "known", "rare"])
+                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)], ["doc_id", "lang", "digest", "size", "known", "rare"])
+
+    def add_lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("lower", pa.array(tables.value[0][batch.column("gram").to_numpy() % SYMBOLS**3]))
 
-    shape = "doc_id long, lang string, digest long, size long, known double, rare array<struct<gram:long,times:int,lower:float>>"
+    shape = "doc_id long, lang string, digest long, size long, known double, rare array<struct<gram:long,times:int>>"
     found = pin(docs.select("doc_id", "lang", "text", F.xxhash64("text", "lang").alias("digest")).mapInArrow(look_up, shape))
     found = found.withColumn("row", F.monotonically_increasing_id())
     rare = found.select("row", F.inline("rare"))
-    counted = (rare.select("gram").distinct().join(model.own, "gram", "left").withColumn("context", F.expr(f"gram div {SYMBOLS}"))
-               .join(model.down, "context", "left").select("gram", F.coalesce("own", F.lit(0.0)).alias("own"), F.coalesce("weight", F.lit(1.0)).alias("weight")))
-    logs = rare.join(counted, "gram").groupBy("row").agg(F.sum(F.col("times") * F.log2(F.col("own") + F.col("weight") * F.col("lower"))).alias("counted"))
+    log = F.log2(F.coalesce("own", F.lit(0.0)) + F.coalesce("weight", F.lit(1.0)) * F.col("lower"))
+    counted = (rare.select("gram").distinct().mapInArrow(add_lower, "gram long, lower double").join(model.own, "gram", "left")
+               .withColumn("context", F.expr(f"gram div {SYMBOLS}")).join(model.down, "context", "left").select("gram", log.alias("log")))
+    logs = rare.join(counted, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("counted"))
     mean = (F.col("known") + F.coalesce("counted", F.lit(0.0))) / F.col("size")
     return found.drop("rare").join(logs, "row", "left").select("doc_id", "lang", "digest", F.when(F.col("size") > 0, F.pow(F.lit(2.0), -mean)).alias("perplexity"))
 

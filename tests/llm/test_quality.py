@@ -25,10 +25,11 @@ def test_probabilities_sum_to_one(spark):
 
 
 def test_frequent_and_joined_grams_give_the_plain_model(spark, monkeypatch):
-    """With few slots most grams come from the sharded counts; the result stays that of a direct evaluation."""
-    monkeypatch.setattr(quality, "SLOTS", 101)
+    """With few frequent grams most come from the sharded counts; the result stays that of a direct evaluation."""
+    monkeypatch.setattr(quality, "FREQUENT", 100)
     docs = corpus(spark, [prose(i, 40) for i in range(12)] + [junk(1), None, " "])
     model = quality.train(docs.where("doc_id <= 8"))
+    assert 0 < len(model.frequent) - 1 <= 100
     own = {r.gram: r.own for r in model.own.collect()}
     down = {r.context: r.weight for r in model.down.collect()}
     found = {r.doc_id: r.perplexity for r in quality.perplexities(docs, model).collect()}
