@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.session import pin
@@ -29,6 +29,8 @@ LONG = 5
 FREQUENT = 1 << 19
 LANGUAGES = 1000
 BLOCK = 1 << 22
+#: Of the trusted texts one in HELD_OUT sets the limits and the others train the model, which finds its own texts too easy.
+HELD_OUT = 5
 
 
 class Model(NamedTuple):
@@ -180,9 +182,14 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     return found.drop("rare").join(logs, "row", "left").select("doc_id", "lang", "digest", F.when(F.col("size") > 0, F.pow(F.lit(2.0), -mean)).alias("perplexity"))
 
 
+def held_out(digest: Column | str) -> Column:
+    """Whether a text is kept from training; the same for all copies of it in a language."""
+    return F.pmod(digest, F.lit(HELD_OUT)) == 0
+
+
 def with_limits(scores: DataFrame, marks: DataFrame, quantile: float, slack: float) -> DataFrame:
-    """Add ``limit``: from the trusted documents of the row's language, for the ``LANGUAGES`` with most of them, else from all."""
-    trusted = scores.join(marks, "doc_id", "left_semi").where("perplexity IS NOT NULL")
+    """Add ``limit``: from the held-out trusted documents of the row's language, for the ``LANGUAGES`` with most of them, else from all."""
+    trusted = scores.where(held_out("digest") & F.col("perplexity").isNotNull()).join(marks, "doc_id", "left_semi")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit")
     most = trusted.where("lang IS NOT NULL").groupBy("lang").agg(limit, F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
     overall = trusted.agg(limit).first()["limit"]
@@ -193,15 +200,16 @@ def accept(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: f
     """The documents that read like trusted text, with their perplexity in the column ``score``.
 
     ``labels`` (doc_id, quality, toxic) marks documents; those of quality 1 that are not
-    toxic are trusted, and all of them train the model. A document is rejected when
-    its perplexity exceeds its language's limit: ``slack`` times the ``quantile`` of
-    the trusted documents' perplexities. Other languages take the limit over all
-    trusted documents; without any, nothing is rejected but blank texts. A null or
+    toxic are trusted. One in HELD_OUT of their texts sets the limits, all others train
+    the model. A document is rejected when its perplexity exceeds its language's limit:
+    ``slack`` times the ``quantile`` of the held-out documents' perplexities. Other
+    languages take the limit over all held-out documents; without any, nothing is rejected but blank texts. A null or
     blank text has no perplexity and is rejected. Columns of ``docs`` are kept as they
     are, repeated rows too; a column already named ``score`` is replaced.
     """
     marks = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    scores = pin(perplexities(docs, train(docs.select("doc_id", "text").join(marks, "doc_id", "left_semi"))))
+    trusted = docs.where(~held_out(F.xxhash64("text", "lang"))).select("doc_id", "text").join(marks, "doc_id", "left_semi")
+    scores = pin(perplexities(docs, train(trusted)))
     kept = with_limits(scores, marks, quantile, slack).where("perplexity <= limit").select(
         F.col("doc_id").alias("_scored_id"), F.col("digest").alias("_scored_digest"), F.col("perplexity").alias(score)).dropDuplicates(["_scored_id", "_scored_digest"])
     keyed = docs.drop(score).withColumn("_digest", F.xxhash64("text", "lang"))
