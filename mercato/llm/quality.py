@@ -3,7 +3,9 @@
 An interpolated modified Kneser-Ney model of characters is trained on all trusted
 texts. Clean prose of a language is about equally surprising throughout; menus,
 shouting, symbol runs and garbled lines are not. A document is kept unless its
-perplexity is beyond a quantile of the trusted documents in its language.
+perplexity is beyond a quantile of the trusted documents of its language and length:
+a few words vary far more than a page, so one limit for all lengths would be set by
+the shortest texts and let poor pages pass.
 
 The model has the orders 1, 2, 3 and ``LONG``. Characters fall into ``SYMBOLS``
 classes, so the three short orders have at most SYMBOLS^3 entries and are broadcast.
@@ -31,6 +33,8 @@ LANGUAGES = 1000
 BLOCK = 1 << 22
 #: Of the trusted texts one in HELD_OUT sets the limits and the others train the model, which finds its own texts too easy.
 HELD_OUT = 5
+#: Held-out documents that a language and length needs for limits of its own.
+ENOUGH = 20
 
 
 class Model(NamedTuple):
@@ -146,7 +150,7 @@ def train(trusted: DataFrame) -> Model:
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang, digest, perplexity per character) for each row of ``docs``; null for a null or blank text."""
+    """(doc_id, lang, digest, size in characters, perplexity per character) for each row of ``docs``; the last is null for a null or blank text."""
     tables = docs.sparkSession.sparkContext.broadcast((model.short, model.frequent, model.logs))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +183,7 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
                .withColumn("context", F.expr(f"gram div {SYMBOLS}")).join(model.down, "context", "left").select("gram", log.alias("log")))
     logs = rare.join(counted, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("counted"))
     mean = (F.col("known") + F.coalesce("counted", F.lit(0.0))) / F.col("size")
-    return found.drop("rare").join(logs, "row", "left").select("doc_id", "lang", "digest", F.when(F.col("size") > 0, F.pow(F.lit(2.0), -mean)).alias("perplexity"))
+    return found.drop("rare").join(logs, "row", "left").select("doc_id", "lang", "digest", "size", F.when(F.col("size") > 0, F.pow(F.lit(2.0), -mean)).alias("perplexity"))
 
 
 def held_out(digest: Column | str) -> Column:
@@ -188,22 +192,29 @@ def held_out(digest: Column | str) -> Column:
 
 
 def with_limits(scores: DataFrame, marks: DataFrame, quantile: float, slack: float) -> DataFrame:
-    """Add ``limit``: from the held-out trusted documents of the row's language, for the ``LANGUAGES`` with most of them, else from all."""
+    """Add ``limit``: from the held-out trusted documents of the row's language and length band (powers of 4 in characters).
+
+    Bands with fewer than ``ENOUGH`` of them take the limit of the language, and languages that are not among the
+    ``LANGUAGES`` with most of them that over all.
+    """
+    scores = scores.withColumn("band", F.floor(F.log2(F.greatest("size", F.lit(1))) / 2))
     trusted = scores.where(held_out("digest") & F.col("perplexity").isNotNull()).join(marks, "doc_id", "left_semi")
-    limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit")
-    most = trusted.where("lang IS NOT NULL").groupBy("lang").agg(limit, F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
-    overall = trusted.agg(limit).first()["limit"]
-    return scores.join(F.broadcast(most.drop("n")), "lang", "left").fillna(float("inf") if overall is None else overall, "limit")
+    limit, n = F.percentile_approx("perplexity", quantile, 10_000) * slack, F.count(F.lit(1)).alias("n")
+    most = trusted.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("of_lang"), n).orderBy(F.desc("n"), "lang").limit(LANGUAGES).drop("n")
+    bands = trusted.join(F.broadcast(most), "lang", "left_semi").groupBy("lang", "band").agg(limit.alias("of_band"), n).where(F.col("n") >= ENOUGH).drop("n")
+    overall = trusted.agg(limit.alias("limit")).first()["limit"]
+    return scores.join(F.broadcast(most), "lang", "left").join(F.broadcast(bands), ["lang", "band"], "left").withColumn(
+        "limit", F.coalesce("of_band", "of_lang", F.lit(float("inf") if overall is None else overall)))
 
 
-def accept(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.5, score: str = "perplexity") -> DataFrame:
+def accept(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.1, score: str = "perplexity") -> DataFrame:
     """The documents that read like trusted text, with their perplexity in the column ``score``.
 
     ``labels`` (doc_id, quality, toxic) marks documents; those of quality 1 that are not
     toxic are trusted. One in HELD_OUT of their texts sets the limits, all others train
-    the model. A document is rejected when its perplexity exceeds its language's limit:
-    ``slack`` times the ``quantile`` of the held-out documents' perplexities. Other
-    languages take the limit over all held-out documents; without any, nothing is rejected but blank texts. A null or
+    the model. A document is rejected when its perplexity exceeds the limit of its language and length:
+    ``slack`` times the ``quantile`` of the held-out documents' perplexities. Where these are too few, the
+    limit comes from all lengths or all languages; without any, nothing is rejected but blank texts. A null or
     blank text has no perplexity and is rejected. Columns of ``docs`` are kept as they
     are, repeated rows too; a column already named ``score`` is replaced.
     """

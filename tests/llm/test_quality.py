@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from corpus_rows import corpus, prose
 from mercato.llm import quality
@@ -56,3 +57,13 @@ def test_without_labels_only_blank_texts_go(spark):
     none = spark.createDataFrame([], LABELS)
     assert {r.doc_id for r in quality.accept(docs, none).collect()} == {1, 3}
     assert quality.accept(docs.limit(0), none).count() == 0
+
+
+def test_short_trusted_texts_do_not_loosen_the_limit_of_long_ones(spark):
+    """Deliberately odd texts, made up for the test: two-word trusted ones, and long ones with a garbled part."""
+    texts = [prose(i, 150) for i in range(150)] + [f"{junk(i)[:12]} {prose(i, 1)}" for i in range(60)] + [f"{prose(i, 80)} {junk(i)[:250]}" for i in range(300, 320)]
+    docs = corpus(spark, texts).withColumn("lang", F.lit("en"))
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(1, 211)], LABELS)
+    ids = {r.doc_id for r in quality.accept(docs, labels).collect()}
+    assert not ids & set(range(211, 231)), "partly garbled long documents go"
+    assert len(ids & set(range(1, 151))) >= 147, "clean long documents stay"
