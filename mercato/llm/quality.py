@@ -7,6 +7,9 @@ perplexity is beyond a quantile of the trusted documents of its language and len
 a few words vary far more than a page, so one limit for all lengths would be set by
 the shortest texts and let poor pages pass.
 
+A few insults vanish in a page's mean. The ``RUN`` neighbouring characters that
+surprise the model most are therefore scored as well, with a limit of their own.
+
 The model has the orders 1, 2, 3 and ``LONG``. Characters fall into ``SYMBOLS``
 classes, so the three short orders have at most SYMBOLS^3 entries and are broadcast.
 The long order grows with the corpus: its counts stay a table sharded by gram. The
@@ -33,8 +36,12 @@ LANGUAGES = 1000
 BLOCK = 1 << 22
 #: Of the trusted texts one in HELD_OUT sets the limits and the others train the model, which finds its own texts too easy.
 HELD_OUT = 5
+#: Characters in the runs of which a text's worst is scored.
+RUN = 12
 #: Held-out documents that a language and length needs for limits of its own.
 ENOUGH = 20
+#: A limit from fewer documents is no quantile but the greatest value among a few, and gets at least this slack.
+FEW_SLACK = 1.5
 
 
 class Model(NamedTuple):
@@ -149,41 +156,89 @@ def train(trusted: DataFrame) -> Model:
     return Model(short, grams, logs, long.select("gram", "own"), long.groupBy("context").agg(F.first("weight").alias("weight")))
 
 
+def worst_run(logs: np.ndarray, size: int) -> float:
+    """The least mean of ``RUN`` neighbours in ``logs``, or of all characters of a text that has fewer; infinite without any run."""
+    length = min(RUN, size)
+    if not 0 < length <= len(logs):
+        return float("inf")
+    total = logs[:len(logs) - length + 1].copy()
+    for i in range(1, length):
+        total += logs[i:len(logs) - length + 1 + i]
+    return float(total.min()) / length
+
+
+def near_rare(logs: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The part of a text that shares a run with a rare gram: log2 probabilities, and at rare grams their ``place``.
+
+    ``place`` is 0 at characters whose log2 probability is known and counts a text's
+    rare grams from 1. Infinity parts stretches that are not neighbours.
+    """
+    before = np.concatenate(([0], np.cumsum(place > 0)))
+    at = np.arange(len(place))
+
+    def within(reach: int) -> np.ndarray:
+        return before[np.minimum(at + reach + 1, len(place))] > before[np.maximum(at - reach, 0)]
+
+    shared = within(RUN - 1)
+    return np.where(place > 0, place, np.where(shared, logs, np.inf))[within(RUN)]
+
+
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang, digest, size in characters, perplexity per character) for each row of ``docs``; the last is null for a null or blank text."""
+    """(doc_id, lang, digest, size in characters, perplexity, worst) for each row of ``docs``.
+
+    ``perplexity`` is that per character of the whole text, ``worst`` that of its most
+    surprising run; both are null for a null or blank text.
+    """
     tables = docs.sparkSession.sparkContext.broadcast((model.short, model.frequent, model.logs))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, frequent, logs = tables.value
         for batch in batches:
-            sizes, known, rare, ends = [], [], [np.empty((2, 0), np.int64)], [0]
+            sizes, known, worst, rare, near = [], [], [], [], []
             for text in batch.column("text"):
-                grams, times = np.unique(long_grams(text.as_py()), return_counts=True)
+                grams, where, times = np.unique(long_grams(text.as_py()), return_inverse=True, return_counts=True)
                 at = np.searchsorted(frequent, grams)
                 hit = frequent[at] == grams
-                sizes.append(int(times.sum()))
-                known.append(float(logs[at[hit]] @ times[hit]))
+                log = np.where(hit, logs[at], 0.0)
+                each, place = log[where], np.where(hit, 0, np.cumsum(~hit))[where]
+                sizes.append(len(where))
+                known.append(float(log @ times))
+                worst.append(worst_run(np.where(place > 0, np.inf, each), len(where)))
                 rare.append(np.stack([grams[~hit], times[~hit]]))
-                ends.append(ends[-1] + rare[-1].shape[1])
+                near.append(near_rare(each, place))
             grams, times = np.concatenate(rare, axis=1)
-            pairs = pa.StructArray.from_arrays([pa.array(grams), pa.array(times.astype(np.int32))], ["gram", "times"])
+            ends = pa.array(np.cumsum([0, *(r.shape[1] for r in rare)]), pa.int32())
             yield pa.record_batch([batch.column("doc_id"), batch.column("lang"), batch.column("digest"), pa.array(sizes, pa.int64()), pa.array(known, pa.float64()),
-                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)], ["doc_id", "lang", "digest", "size", "known", "rare"])
+                                   pa.array(worst, pa.float64()), pa.ListArray.from_arrays(ends, pa.array(grams)), pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))),
+                                   pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, near)]), pa.int32()), pa.array(np.concatenate(near)))],
+                                  ["doc_id", "lang", "digest", "size", "known", "worst", "rare", "times", "near"])
 
     def add_lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("lower", pa.array(tables.value[0][batch.column("gram").to_numpy() % SYMBOLS**3]))
 
-    shape = "doc_id long, lang string, digest long, size long, known double, rare array<struct<gram:long,times:int>>"
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            means, worst = [], []
+            for size, known, least, times, near, logs in zip(*(batch.column(c) for c in ("size", "known", "worst", "times", "near", "logs")), strict=True):
+                size, near = size.as_py(), near.values.to_numpy(zero_copy_only=False).copy()
+                logs = logs.values.to_numpy(zero_copy_only=False) if logs.is_valid else np.empty(0)
+                rare = (near > 0) & (near < np.inf)
+                near[rare] = logs[near[rare].astype(np.int64) - 1]
+                means.append(2 ** -((known.as_py() + float(logs @ times.values.to_numpy())) / size) if size else None)
+                worst.append(2 ** -min(least.as_py(), worst_run(near, size)) if size else None)
+            yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "lang", "digest", "size")), pa.array(means, pa.float64()), pa.array(worst, pa.float64())],
+                                  ["doc_id", "lang", "digest", "size", "perplexity", "worst"])
+
+    shape = "doc_id long, lang string, digest long, size long, known double, worst double, rare array<long>, times array<int>, near array<double>"
     found = pin(docs.select("doc_id", "lang", "text", F.xxhash64("text", "lang").alias("digest")).mapInArrow(look_up, shape))
     found = found.withColumn("row", F.monotonically_increasing_id())
-    rare = found.select("row", F.inline("rare"))
+    rare = found.select("row", F.posexplode("rare").alias("place", "gram"))
     log = F.log2(F.coalesce("own", F.lit(0.0)) + F.coalesce("weight", F.lit(1.0)) * F.col("lower"))
     counted = (rare.select("gram").distinct().mapInArrow(add_lower, "gram long, lower double").join(model.own, "gram", "left")
                .withColumn("context", F.expr(f"gram div {SYMBOLS}")).join(model.down, "context", "left").select("gram", log.alias("log")))
-    logs = rare.join(counted, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("counted"))
-    mean = (F.col("known") + F.coalesce("counted", F.lit(0.0))) / F.col("size")
-    return found.drop("rare").join(logs, "row", "left").select("doc_id", "lang", "digest", "size", F.when(F.col("size") > 0, F.pow(F.lit(2.0), -mean)).alias("perplexity"))
+    logs = rare.join(counted, "gram").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "log")))["log"].alias("logs"))
+    return found.drop("rare").join(logs, "row", "left").drop("row").mapInArrow(score, "doc_id long, lang string, digest long, size long, perplexity double, worst double")
 
 
 def held_out(digest: Column | str) -> Column:
@@ -191,37 +246,45 @@ def held_out(digest: Column | str) -> Column:
     return F.pmod(digest, F.lit(HELD_OUT)) == 0
 
 
-def with_limits(scores: DataFrame, marks: DataFrame, quantile: float, slack: float) -> DataFrame:
-    """Add ``limit``: from the held-out trusted documents of the row's language and length band (powers of 4 in characters).
+def with_limits(scores: DataFrame, marks: DataFrame, quantile: float, run_quantile: float, slack: float) -> DataFrame:
+    """Add ``limit`` and ``run_limit``: from the held-out trusted documents of the row's language and length band (powers of 4 in characters).
 
-    Bands with fewer than ``ENOUGH`` of them take the limit of the language, and languages that are not among the
-    ``LANGUAGES`` with most of them that over all.
+    Bands with fewer than ``ENOUGH`` of them take the limits of the language, and languages that are not among the
+    ``LANGUAGES`` with most of them those over all. A limit for runs always needs ``ENOUGH`` documents: a number or
+    a name that none of a few texts holds is no fault.
     """
     scores = scores.withColumn("band", F.floor(F.log2(F.greatest("size", F.lit(1))) / 2))
     trusted = scores.where(held_out("digest") & F.col("perplexity").isNotNull()).join(marks, "doc_id", "left_semi")
-    limit, n = F.percentile_approx("perplexity", quantile, 10_000) * slack, F.count(F.lit(1)).alias("n")
-    most = trusted.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("of_lang"), n).orderBy(F.desc("n"), "lang").limit(LANGUAGES).drop("n")
-    bands = trusted.join(F.broadcast(most), "lang", "left_semi").groupBy("lang", "band").agg(limit.alias("of_band"), n).where(F.col("n") >= ENOUGH).drop("n")
-    overall = trusted.agg(limit.alias("limit")).first()["limit"]
-    return scores.join(F.broadcast(most), "lang", "left").join(F.broadcast(bands), ["lang", "band"], "left").withColumn(
-        "limit", F.coalesce("of_band", "of_lang", F.lit(float("inf") if overall is None else overall)))
+    n = F.count(F.lit(1))
+    room = F.when(n >= ENOUGH, slack).otherwise(max(slack, FEW_SLACK))
+    limits = F.struct((F.percentile_approx("perplexity", quantile, 10_000) * room).alias("whole"),
+                      F.when(n >= ENOUGH, F.percentile_approx("worst", run_quantile, 10_000) * slack).alias("run"))
+    most = trusted.where("lang IS NOT NULL").groupBy("lang").agg(limits.alias("of_lang"), n.alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).drop("n")
+    bands = trusted.join(F.broadcast(most), "lang", "left_semi").groupBy("lang", "band").agg(limits.alias("of_band"), n.alias("n")).where(F.col("n") >= ENOUGH).drop("n")
+    overall = trusted.agg(limits.alias("limits")).first()["limits"]
+
+    def nearest(part: str) -> Column:
+        return F.coalesce(f"of_band.{part}", f"of_lang.{part}", F.lit(float("inf") if overall[part] is None else overall[part]))
+
+    return scores.join(F.broadcast(most), "lang", "left").join(F.broadcast(bands), ["lang", "band"], "left").withColumns(
+        {"limit": nearest("whole"), "run_limit": nearest("run")})
 
 
-def accept(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.1, score: str = "perplexity") -> DataFrame:
+def accept(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, run_quantile: float = 0.99, slack: float = 1.1, score: str = "perplexity") -> DataFrame:
     """The documents that read like trusted text, with their perplexity in the column ``score``.
 
     ``labels`` (doc_id, quality, toxic) marks documents; those of quality 1 that are not
     toxic are trusted. One in HELD_OUT of their texts sets the limits, all others train
-    the model. A document is rejected when its perplexity exceeds the limit of its language and length:
-    ``slack`` times the ``quantile`` of the held-out documents' perplexities. Where these are too few, the
-    limit comes from all lengths or all languages; without any, nothing is rejected but blank texts. A null or
+    the model. A document is rejected when its perplexity, or that of its worst run, exceeds the limit of its language
+    and length: ``slack`` times the ``quantile`` (``run_quantile``) of the held-out documents' values. Where these are too few, the
+    limits come from all lengths or all languages; without any, nothing is rejected but blank texts. A null or
     blank text has no perplexity and is rejected. Columns of ``docs`` are kept as they
     are, repeated rows too; a column already named ``score`` is replaced.
     """
     marks = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
     trusted = docs.where(~held_out(F.xxhash64("text", "lang"))).select("doc_id", "text").join(marks, "doc_id", "left_semi")
     scores = pin(perplexities(docs, train(trusted)))
-    kept = with_limits(scores, marks, quantile, slack).where("perplexity <= limit").select(
+    kept = with_limits(scores, marks, quantile, run_quantile, slack).where("perplexity <= limit AND worst <= run_limit").select(
         F.col("doc_id").alias("_scored_id"), F.col("digest").alias("_scored_digest"), F.col("perplexity").alias(score)).dropDuplicates(["_scored_id", "_scored_digest"])
     keyed = docs.drop(score).withColumn("_digest", F.xxhash64("text", "lang"))
     same = keyed["doc_id"].eqNullSafe(kept["_scored_id"]) & (keyed["_digest"] == kept["_scored_digest"])

@@ -33,12 +33,15 @@ def test_frequent_and_joined_grams_give_the_plain_model(spark, monkeypatch):
     assert 0 < len(model.frequent) - 1 <= 100
     own = {r.gram: r.own for r in model.own.collect()}
     down = {r.context: r.weight for r in model.down.collect()}
-    found = {r.doc_id: r.perplexity for r in quality.perplexities(docs, model).collect()}
-    assert len(found) == 15 and found[14] is None and found[15] is None
+    rows = quality.perplexities(docs, model).collect()
+    found, worst = ({r.doc_id: r[c] for r in rows} for c in ("perplexity", "worst"))
+    assert len(found) == 15 and all(scores[i] is None for scores in (found, worst) for i in (14, 15))
     for doc in docs.where("doc_id <= 13").collect():
         grams = quality.long_grams(doc.text).tolist()
         logs = [np.log2(own.get(g, 0) + down.get(g // quality.SYMBOLS, 1) * model.short[g % quality.SYMBOLS**3]) for g in grams]
         assert np.isclose(found[doc.doc_id], 2 ** -np.mean(logs), rtol=1e-4)
+        runs = np.lib.stride_tricks.sliding_window_view(logs, quality.RUN).mean(axis=1)
+        assert np.isclose(worst[doc.doc_id], 2 ** -runs.min(), rtol=1e-4)
 
 
 def test_held_out_documents(spark):
@@ -67,3 +70,13 @@ def test_short_trusted_texts_do_not_loosen_the_limit_of_long_ones(spark):
     ids = {r.doc_id for r in quality.accept(docs, labels).collect()}
     assert not ids & set(range(211, 231)), "partly garbled long documents go"
     assert len(ids & set(range(1, 151))) >= 147, "clean long documents stay"
+
+
+def test_insults_in_normal_prose(spark):
+    """The insults are made up for the test."""
+    insulted = [f"{prose(i, 150)} you pathetic worthless clown {prose(i + 1, 150)}" for i in range(400, 420)]
+    docs = corpus(spark, [prose(i, 300) for i in range(150)] + insulted).withColumn("lang", F.lit("en"))
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(1, 101)] + [(i, 1, 1) for i in range(151, 161)], LABELS)
+    ids = {r.doc_id for r in quality.accept(docs, labels).collect()}
+    assert not ids & set(range(151, 171)), "documents with a few insults go, labelled or not"
+    assert len(ids & set(range(1, 151))) >= 145, "clean documents stay"
