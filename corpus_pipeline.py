@@ -7,6 +7,7 @@ Each stage takes the documents that the previous one kept. Run all of them with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.llm import decontamination, packing, quality, secrets, similarity
 from mercato.llm.jobs import tokenizer_file
@@ -20,16 +21,26 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, path: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Of every group of near duplicates keep the document with the smallest id."""
-    first = similarity.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Of every group of near duplicates keep exactly one row: that with the smallest doc_id.
+
+    Rows are told apart by a stored number, as a doc_id can be missing or repeat. A row
+    without one is kept when no row with a doc_id is in its group.
+    """
+    stored = scratch_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    groups = similarity.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Drop documents that give away a benchmark item."""
+    """Drop documents that give away a benchmark item; they are known by their text, as a doc_id can be missing or repeat."""
     benchmark = spark.read.parquet(f"{path.rstrip('/')}/benchmark.parquet")
-    leaks = decontamination.find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    text = F.xxhash64("text")
+    leaks = decontamination.find_leaks(docs.select(text.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_text")).distinct()
+    return docs.withColumn("_text", text).join(leaks, "_text", "left_anti").select(*docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

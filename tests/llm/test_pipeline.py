@@ -1,7 +1,7 @@
 """The credential in the corpus is made up for the test."""
 
 import corpus_pipeline
-from corpus_rows import corpus, prose
+from corpus_rows import SHAPE, corpus, prose
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -22,3 +22,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert seen["credentials"][45] == f"{prose(61, 80)} [SECRET]"
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == set(seen["credentials"])
+
+
+def test_missing_and_repeated_ids(spark, tmp_path):
+    item = prose(500, 40)
+    rows = [(None, prose(1, 90)), (None, prose(2, 90)), (None, prose(2, 90)), (7, prose(3, 90)), (7, prose(3, 90)), (7, prose(4, 90)),
+            (9, prose(5, 90)), (None, prose(5, 90)), (8, f"{prose(5, 90)} end"), (None, f"{prose(6, 50)} {item}"), (7, f"{prose(7, 50)} {item}")]
+    docs = spark.createDataFrame([(i, text, "en", "web") for i, text in rows], SHAPE)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path))
+    assert single.columns == docs.columns
+    wanted = [rows[i] for i in (0, 1, 3, 5, 8)]
+    assert sorted(map(str, single.select("doc_id", "text").collect())) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in wanted + rows[9:])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, single, str(tmp_path))
+    assert sorted(map(str, clean.select("doc_id", "text").collect())) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in wanted)
+    packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.mask_credentials(spark, clean, str(tmp_path)), str(tmp_path))
+    assert {r.doc_id for r in packed.collect()} == {None, 7, 8}
