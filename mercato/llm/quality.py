@@ -124,7 +124,7 @@ def short_orders(counts: DataFrame) -> np.ndarray:
         p[gram] += n
     p /= p.sum()
     for order in (two, three):
-        seen = _discounted(order).toPandas()
+        seen = _discounted(order).toArrow().to_pandas()
         lower = np.tile(p.reshape(-1, SYMBOLS), (SYMBOLS, 1))
         down = seen.drop_duplicates("context")
         lower[down.context] *= down.weight.to_numpy()[:, None]
@@ -150,7 +150,7 @@ def train(trusted: DataFrame) -> Model:
     counts = pin(count_grams(trusted))
     short = short_orders(counts)
     long = pin(_discounted(counts))
-    top = most_frequent(long).select("gram", "own", "weight").toPandas().sort_values("gram")
+    top = most_frequent(long).select("gram", "own", "weight").toArrow().to_pandas().sort_values("gram")
     grams = np.append(top.gram.to_numpy(np.int64), np.iinfo(np.int64).max)
     logs = np.append(np.log2(top.own + top.weight * short[grams[:-1] % SYMBOLS**3]), 0)
     return Model(short, grams, logs, long.select("gram", "own"), long.groupBy("context").agg(F.first("weight").alias("weight")))
