@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import decontamination, neighbours, packing, quality, repeats, resharding, secrets, similarity, tokens, warc
+from mercato.llm import (
+    decontamination,
+    fingerprints,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    resharding,
+    secrets,
+    similarity,
+    tokens,
+    warc,
+    whitening,
+)
 from mercato.session import scratch_path
 
 
@@ -85,3 +98,13 @@ def credential_scan(spark: SparkSession, path: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, path: str) -> DataFrame:
     """The near-duplicate class of every document: four-word shingles, similarity of 85 % or more."""
     return similarity.near_duplicates(_table(spark, path, "documents"), words=4, percent=85)
+
+
+def fingerprint_classes(spark: SparkSession, path: str) -> DataFrame:
+    """The fingerprint of every document and its class of documents whose fingerprints differ in at most two bits."""
+    return fingerprints.near_duplicates(_table(spark, path, "documents"), words=3, radius=2)
+
+
+def whitened_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector, one row each."""
+    return whitening.by_component(whitening.whiten(_table(spark, path, "embeddings"), most=32))
