@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.session import pin
+from mercato.session import scratch_path
 
 #: Kind, pattern, group of the credential within it, least length of that group. Runs of
 #: a fixed class are matched at their least length at once, which finds the same runs.
@@ -51,12 +51,19 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kind, s["rank"]), s["start"], s["end"])), ",")
 
 
-def find_spans(docs: DataFrame, owner: str, repository: list[str]) -> DataFrame:
-    """Per row: doc_id, owner, repository and its credential spans by start, then kind; values as hashes."""
+def find_spans(docs: DataFrame, owner: str, repository: list[str], kept: list[str]) -> DataFrame:
+    """Per row: a number, doc, owner, repository and the credential spans by start, then kind; values as hashes.
+
+    ``doc`` holds the ``kept`` columns. The result is stored: the number tells rows apart, as a doc_id can be missing or repeat.
+    """
     text = F.coalesce("text", F.lit(""))
     spans = F.array_sort(F.concat(*[_spans(text, rank) for rank in range(len(KINDS))]))
-    return docs.select("doc_id", F.col(owner).alias("owner"), F.concat_ws("/", *repository).alias("repository"), F.transform(
+    found = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*kept).alias("doc"), F.col(owner).alias("owner"),
+                        F.concat_ws("/", *repository).alias("repository"), F.transform(
         spans, lambda s: F.struct(s["start"], s["rank"], s["end"], F.sha2(s["value"], 256).alias("hash"))).alias("spans"))
+    stored = scratch_path(docs.sparkSession, "credentials")
+    found.write.parquet(stored)
+    return docs.sparkSession.read.parquet(stored)
 
 
 def holders(found: DataFrame) -> DataFrame:
@@ -70,12 +77,17 @@ def holders(found: DataFrame) -> DataFrame:
     return per_owner.groupBy("hash").agg(F.count(F.lit(1)).alias("n_owners"), F.sum("n").alias("n_repositories"))
 
 
-def _live_spans(found: DataFrame, example_owners: int) -> DataFrame:
-    """(doc_id, live): the spans of credentials held by fewer than ``example_owners`` owners."""
-    each = found.select("doc_id", F.explode("spans").alias("span"))
+def _with_live(found: DataFrame, example_owners: int) -> DataFrame:
+    """Add ``live``: the row's spans of credentials held by fewer than ``example_owners`` owners; null if there are none.
+
+    Only rows with credentials are joined, so most texts are not moved.
+    """
+    each = found.select("row", F.explode("spans").alias("span"))
     few = holders(found).where(F.col("n_owners") < example_owners).withColumnRenamed("hash", "of_hash")
-    return each.join(few, F.col("span.hash") == F.col("of_hash")).groupBy(F.col("doc_id").alias("live_id")).agg(
+    live = each.join(few, F.col("span.hash") == F.col("of_hash")).groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("span.start", "span.end"))).alias("live"))
+    none = found.where(F.size("spans") == 0).withColumn("live", F.lit(None).cast(live.schema["live"].dataType))
+    return found.where(F.size("spans") > 0).join(live, "row", "left").unionByName(none)
 
 
 def scan(docs: DataFrame, owner: str = "source", repository: tuple[str, ...] = ("source", "lang"),
@@ -88,14 +100,11 @@ def scan(docs: DataFrame, owner: str = "source", repository: tuple[str, ...] = (
     ``example_owners`` owners hold; the others are copied examples. A null or empty
     text has no spans. A null owner counts as one owner. Other columns are not read.
     """
-    found = pin(find_spans(docs, owner, list(repository)))
-    live = _live_spans(found, example_owners)
+    found = _with_live(find_spans(docs, owner, list(repository), ["doc_id"]), example_owners)
     ranks = F.transform("spans", lambda s: s["rank"])
     count = [(F.size(ranks) - F.size(F.array_remove(ranks, r))).cast("long").alias(f"n_{k[0]}") for r, k in enumerate(KINDS)]
-    listed = found.select("doc_id", *count, _listed(F.col("spans")).alias("listed"))
-    return listed.join(live, F.col("doc_id").eqNullSafe(F.col("live_id")), "left").select(
-        "doc_id", *[f"n_{k[0]}" for k in KINDS], F.sha2("listed", 256).alias("base_sha256"), F.col("listed").alias("spans"),
-        F.greatest(F.size("live"), F.lit(0)).cast("long").alias("n_live"))
+    listed = found.select("doc.doc_id", *count, _listed(F.col("spans")).alias("spans"), F.greatest(F.size("live"), F.lit(0)).cast("long").alias("n_live"))
+    return listed.select("doc_id", *[f"n_{k[0]}" for k in KINDS], F.sha2("spans", 256).alias("base_sha256"), "spans", "n_live")
 
 
 def mask_live(docs: DataFrame, owner: str = "source", repository: tuple[str, ...] = ("source", "lang"),
@@ -104,7 +113,7 @@ def mask_live(docs: DataFrame, owner: str = "source", repository: tuple[str, ...
 
     Overlapping spans become one mask. Null texts stay null.
     """
-    live = _live_spans(pin(find_spans(docs, owner, list(repository))), example_owners)
+    found = _with_live(find_spans(docs, owner, list(repository), docs.columns), example_owners)
     start, text = F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), F.col("doc.text")
 
     def step(state: Column, span: Column) -> Column:
@@ -113,5 +122,4 @@ def mask_live(docs: DataFrame, owner: str = "source", repository: tuple[str, ...
                         F.when(span["start"] >= state["at"], F.concat(state["out"], between, F.lit(MASK))).otherwise(state["out"]).alias("out"))
 
     masked = F.aggregate("live", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined = docs.select(F.struct("*").alias("doc")).join(live, F.col("doc.doc_id").eqNullSafe(F.col("live_id")), "left")
-    return joined.select(*[F.when(F.col("live").isNull(), text).otherwise(masked).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    return found.select(*[F.when(F.col("live").isNull(), text).otherwise(masked).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

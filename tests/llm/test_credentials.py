@@ -3,7 +3,7 @@
 import hashlib
 import re
 
-from corpus_rows import corpus, prose
+from corpus_rows import SHAPE, corpus, prose
 from mercato.llm import secrets
 
 LIVE, COPIED = "Zk3Tq9LmXw27", "example-token-1"
@@ -42,6 +42,16 @@ def test_widely_copied_examples_are_not_live(spark):
     assert texts == {1: f"token={COPIED} {secrets.MASK}", 2: secrets.MASK, **{10 + i: f"token={COPIED}" for i in range(3)}}
 
 
+def test_missing_and_repeated_ids_keep_their_own_credentials(spark):
+    clean = "quite another text without any secret in it"
+    rows = [(None, f"password={LIVE}"), (None, clean), (7, clean), (7, f"ab token:{LIVE}"), (7, None)]
+    docs = spark.createDataFrame([(i, text, "en", "web") for i, text in rows], SHAPE)
+    masked = [(r.doc_id, r.text) for r in secrets.mask_live(docs).collect()]
+    assert sorted(masked, key=str) == sorted([(None, secrets.MASK), (None, clean), (7, clean), (7, f"ab {secrets.MASK}"), (7, None)], key=str)
+    assert sorted((str(r.doc_id), r.n_assign, r.n_live) for r in secrets.scan(docs).collect()) == [
+        ("7", 0, 0), ("7", 0, 0), ("7", 1, 1), ("None", 0, 0), ("None", 1, 1)]
+
+
 def test_empty_table(spark):
     assert secrets.scan(corpus(spark, ["x"]).limit(0)).count() == 0
     assert secrets.mask_live(corpus(spark, [None, ""])).count() == 2
