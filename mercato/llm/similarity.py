@@ -18,7 +18,9 @@ sorted shingle arrays.
 
 Groups of copies never become all their pairs. Equal sets collapse to one
 representative; each remaining text is compared with one leader of its tiles,
-and only texts of different components are then compared pair by pair.
+and only texts of different components are then compared pair by pair. Close texts
+share many tiles: a pair is left to an earlier tile if one of the ``EARLIER`` tiles before
+this one is shared too, so it is formed about once.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.graph import components
@@ -40,6 +42,7 @@ SMALL = 128
 ORDERS, POINTS = 8, 8
 MISS = 5e-9
 WORDS = 16
+EARLIER = 8
 _PLACES = (np.arange(POINTS, dtype=np.uint64) * np.uint64(2**64 // POINTS)).astype(np.uint64)
 
 
@@ -177,9 +180,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = tiles.select("key", "doc_id").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_tiles = pin(placed.join(mixed, "key", "left_semi").join(bitmaps, "doc_id"))
+    before = Window.partitionBy("doc_id").orderBy("key").rowsBetween(-EARLIER, -1)
+    open_tiles = pin(placed.join(mixed, "key", "left_semi").join(bitmaps, "doc_id").withColumn("earlier", F.collect_list("key").over(before)))
     across = _side(open_tiles, "_a", "key").join(_side(open_tiles, "_b", "key"), "key").where(
-        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & may_match("_a", "_b", percent))
+        (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & may_match("_a", "_b", percent)
+        & ~F.arrays_overlap("earlier_a", "earlier_b"))
     pairs = across.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     groups = components(links.union(_linked(pairs, sets, percent)), "a", "b")
 
