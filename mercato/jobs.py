@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import catalog, compare, daily, grouping, orders, quality, sales, search, sets, text, windows
-from mercato.operators.changes import Applied, checkout, keys, parties, store
+from mercato.operators.changes import Applied, checkout, interleaved, keys, parties, store
 from mercato.operators.changes import catalog as catalog_changes
 from mercato.operators.changes import orders as order_changes
 from mercato.plans import close, dashboard, requests, sql
@@ -189,8 +189,8 @@ update_products = outcome_of(catalog_changes.update_products)
 remove_products = outcome_of(catalog_changes.remove_products)
 add_inventory = outcome_of(catalog_changes.add_inventory, as_of=AS_OF)
 remove_inventory = outcome_of(catalog_changes.remove_inventory)
-set_stock = outcome_of(catalog_changes.set_stock, as_of=AS_OF)
-restock_products = outcome_of(catalog_changes.restock_products, as_of=AS_OF)
+set_stock = outcome_of(checkout.set_stock, as_of=AS_OF)
+restock_products = outcome_of(checkout.restock_products, as_of=AS_OF)
 add_orders = outcome_of(order_changes.add_orders, as_of=AS_OF)
 add_order_items = outcome_of(order_changes.add_order_items)
 mark_cancelled = outcome_of(order_changes.mark_cancelled)
@@ -217,11 +217,13 @@ nightly_close = close.nightly_close
 sql_query = sql.run_sql_query
 sql_table_functions = sql.sql_table_functions
 apply_requests = requests.apply_requests
+stock_timeline = on_shop(interleaved.stock_timeline, as_of=AS_OF)
 order_audit_log = feed_plans.order_audit_log
 customer_order_counters = feed_plans.customer_order_counters
 category_sales_ledger = feed_plans.category_sales_ledger
 guard_negative_stock = feed_plans.guard_negative_stock
 advance_paid_orders = feed_plans.advance_paid_orders
 feed_derivations = feed_plans.feed_derivations
+live_daily_revenue = feed_plans.live_daily_revenue
 merge_order_changes = feed_plans.merge_order_changes
 merge_line_changes = feed_plans.merge_line_changes

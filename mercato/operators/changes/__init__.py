@@ -8,8 +8,8 @@ Sequential effects are computed with set operations rather than a loop:
 "the first valid request for a key wins" is a minimum seq per key, "the last
 accepted update wins" a maximum, running stock is a distributed running sum,
 and new ids are the largest existing id plus the rank among accepted requests.
-Only the checkout stock fold, which is a greedy decision per product in seq
-order, runs per product in pandas.
+Requests that move stock, and queues of several kinds, decide each other one by
+one; ``interleaved`` settles those in rounds.
 """
 
 from __future__ import annotations

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators.changes import (Applied, change_rows, first_failing, first_seq, has_key, image, max_id,
                                        no_image, number_accepted, outcome, requests_of)
-from mercato.operators.changes.stock import stock_image, stock_row_changes
-from mercato.operators.ranking import running_sums
+from mercato.operators.changes.stock import stock_image
 from mercato.schema import DEFAULT_AS_OF
 from mercato.session import pin
 from mercato.shop import Shop
@@ -145,54 +144,3 @@ def remove_inventory(shop: Shop) -> Applied:
     changes = change_rows(gone, "inventory", "DELETE", stock_image(""), no_image(), key=F.col("inventory_id"))
     return Applied(outcome(decided), {"inventory": shop.inventory.join(removed.select("inventory_id"), "inventory_id",
                                                                        "left_anti")}, changes)
-
-
-def _stock_rows(inventory: DataFrame) -> DataFrame:
-    return inventory.groupBy("product_id").agg(F.count(F.lit(1)).alias("_rows"),
-                                               F.sum("stock").cast("long").alias("_stock"))
-
-
-def set_stock(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
-    """Set every stock row of a product to a new level; the last accepted request per product wins."""
-    stock = _stock_rows(shop.inventory)
-    reqs = requests_of(shop, "set_stock").join(stock, "product_id", "left")
-    reason = first_failing((F.col("new_stock").isNull() | (F.col("new_stock") < 0), "bad_stock"),
-                           (F.col("_rows").isNull(), "no_inventory"))
-    decided = reqs.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    last = (decided.filter("accepted").groupBy("product_id")
-            .agg(F.max_by(F.struct("new_stock", "seq", "requested_at"), F.col("seq")).alias("_set")))
-    inventory = (shop.inventory.join(last, "product_id", "left")
-                 .select("inventory_id", "product_id",
-                         F.coalesce("_set.new_stock", "stock").cast("int").alias("stock"), "warehouse_id",
-                         F.when(F.col("_set").isNotNull(), F.lit(as_of)).otherwise(F.col("last_stock_date"))
-                         .alias("last_stock_date")))
-    touched = last.select("product_id", F.col("_set.seq").alias("seq"),
-                          F.col("_set.requested_at").alias("requested_at"))
-    changes = stock_row_changes(shop.inventory, inventory, touched)
-    out = decided.withColumn("rows_set", F.when(F.col("accepted"), F.col("_rows")).cast("int"))
-    return Applied(outcome(out, "product_id", "rows_set"), {"inventory": inventory}, changes)
-
-
-def restock_products(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
-    """Add units to every stock row of a product; restocks of one product add up in seq order."""
-    stock = _stock_rows(shop.inventory)
-    reqs = requests_of(shop, "restock").join(stock, "product_id", "left")
-    reason = first_failing((F.col("units").isNull() | (F.col("units") <= 0), "bad_units"),
-                           (F.col("_rows").isNull(), "no_inventory"))
-    decided = pin(reqs.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()))
-    accepted = decided.filter("accepted").select("seq", "product_id", "units", "_rows", "_stock", "requested_at")
-    running = running_sums(accepted, [F.col("seq").asc()], {"_units_so_far": F.col("units").cast("long")},
-                           by=["product_id"])
-    after = running.select("seq", (F.col("_stock") + F.col("_rows") * F.col("_units_so_far")).cast("long")
-                           .alias("stock_after"))
-    out = decided.join(after, "seq", "left")
-    added = (accepted.groupBy("product_id")
-             .agg(F.sum("units").cast("long").alias("_added"), F.max("seq").alias("seq"),
-                  F.max_by("requested_at", "seq").alias("requested_at")))
-    inventory = (shop.inventory.join(added, "product_id", "left")
-                 .select("inventory_id", "product_id",
-                         (F.col("stock") + F.coalesce("_added", F.lit(0))).cast("int").alias("stock"), "warehouse_id",
-                         F.when(F.col("_added").isNotNull(), F.lit(as_of)).otherwise(F.col("last_stock_date"))
-                         .alias("last_stock_date")))
-    changes = stock_row_changes(shop.inventory, inventory, added.select("product_id", "seq", "requested_at"))
-    return Applied(outcome(out, "product_id", "stock_after"), {"inventory": inventory}, changes)

@@ -1,163 +1,38 @@
-"""Checkout: placing orders against stock.
+"""Requests that move stock: checkouts, restocks and stock counts.
 
-A request is checked in order: quantity, product, stock rows, stock level,
-customer, seller, catalog price. Stock is the smallest stock among the
-product's rows, lowered by every earlier accepted checkout of the product. A
-refused request uses no stock, so acceptance is a greedy fold per product in
-seq order (stock 5 and requests 4, 3, 1 accept the first and the third). The
-fold streams partitions sorted by (product, seq) through pandas, over only
-(seq, quantity) of the requests that pass every other check; requests larger
-than the starting stock never enter it.
-Everything else is joins, and accepted requests become orders, lines,
-payments, shipments and stock decrements in one pass.
+Stock is decided greedily in seq order: a refused checkout uses none, so with 5 units in stock, requests for
+4, 3 and 1 accept the first and the third. The requests are settled by their records (see ``interleaved``),
+which also tells what each accepted request did to every stock row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from mercato.operators.changes import (Applied, change_rows, first_failing, has_key, image, max_id, no_image,
-                                       number_accepted, requests_of)
-from mercato.operators.changes.orders import _line_image, _order_image, _payment_image
-from mercato.operators.ranking import running_sums
-from mercato.schema import DEFAULT_AS_OF, LINE_MONEY
-from mercato.session import pin
+from mercato.operators.changes import Applied
+from mercato.operators.changes.settled import apply_all
+from mercato.schema import DEFAULT_AS_OF
 from mercato.shop import Shop
 
-FOLD_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("_fits", T.BooleanType()),
-                            T.StructField("_left_before", T.LongType())])
-
-
-def stock_fold():
-    """The greedy fold: accept a request when its quantity fits the stock its product has left.
-
-    Runs over partitions sorted by (product, seq) and streams their Arrow
-    batches, carrying only the current product and its stock left from row to
-    row, so a product with a huge share of the requests is never held in
-    memory at once. Built inside a function so that it travels to the Python
-    workers by value.
-    """
-
-    def fold(batches):
-        product, left = None, 0
-        for batch in batches:
-            products = batch["product_id"].to_numpy()
-            starts = batch["_start"].to_numpy(dtype=np.int64)
-            quantities = batch["quantity"].to_numpy(dtype=np.int64)
-            fits = np.zeros(len(batch), dtype=bool)
-            before = np.zeros(len(batch), dtype=np.int64)
-            for i in range(len(batch)):
-                if products[i] != product:
-                    product, left = products[i], int(starts[i])
-                before[i] = left
-                if quantities[i] <= left:
-                    fits[i] = True
-                    left -= int(quantities[i])
-            yield pd.DataFrame({"seq": batch["seq"].to_numpy(dtype=np.int64), "_fits": fits,
-                                "_left_before": before})
-
-    return fold
-
 
 def place_orders(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
     """Apply checkout requests in seq order; accepted ones become an order (Shipped, after its payment),
     a line at catalog price, a Completed payment, a Pending shipment and a stock decrement on every
     stock row of the product."""
-    stock = shop.inventory.groupBy("product_id").agg(F.min("stock").cast("long").alias("_start"))
-    catalog = shop.products.select("product_id", F.col("price").alias("_price"))
-    reqs = (requests_of(shop, "place_order")
-            .join(catalog, "product_id", "left").join(stock, "product_id", "left"))
-    reqs = has_key(reqs, shop.customers, "customer_id", name="_customer")
-    reqs = has_key(reqs, shop.sellers, "seller_id", name="_seller")
-    bad_quantity = F.col("quantity").isNull() | (F.col("quantity") <= 0)
-    unknown_product = F.col("_price").isNull()
-    no_inventory = F.col("_start").isNull()
-    after_stock = first_failing((~F.col("_customer"), "unknown_customer"), (~F.col("_seller"), "unknown_seller"),
-                                (F.col("_price") < 0, "invalid_line"))
-    reqs = pin(reqs.withColumn("_pre", first_failing((bad_quantity, "bad_quantity"),
-                                                     (unknown_product, "unknown_product"),
-                                                     (no_inventory, "no_inventory")))
-               .withColumn("_post", after_stock))
-    eligible = reqs.filter(F.col("_pre").isNull() & F.col("_post").isNull()
-                           & (F.col("quantity") <= F.col("_start")))
-    parts = int(eligible.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = pin(eligible.select("product_id", "seq", F.col("quantity").cast("long"), "_start")
-                 .repartition(parts, "product_id").sortWithinPartitions("product_id", "seq")
-                 .mapInPandas(stock_fold(), FOLD_SCHEMA))
-    accepted_qty = (reqs.join(folded.filter("_fits").select("seq"), "seq", "left_semi")
-                    .select("seq", "product_id", F.col("quantity").cast("long")))
-    checked = (reqs.join(folded.select("seq", "_fits"), "seq", "left")
-               .withColumn("_fits", F.coalesce("_fits", F.lit(False))))
-    checked = _with_stock_left(checked, accepted_qty)
-    reason = F.coalesce(F.col("_pre"), F.when(F.col("_fits"), F.lit(None)).otherwise(
-        F.when(F.col("_stock_left") < F.col("quantity"), F.lit("insufficient_stock")).otherwise(F.col("_post"))))
-    decided = pin(checked.withColumn("reason", reason).withColumn("accepted", F.col("_fits")))
-
-    with_orders = number_accepted(decided, max_id(shop.orders, "order_id"), "order_id",
-                                  order_item_id=max_id(shop.order_items, "order_item_id"),
-                                  payment_id=max_id(shop.payments, "payment_id"),
-                                  shipping_id=max_id(shop.shippings, "shipping_id"))
-    total = (F.col("quantity") * F.col("_price")).cast(LINE_MONEY)
-    result = pin(with_orders.withColumn("total_price", F.when(F.col("accepted"), total)))
-    placed = result.filter("accepted").withColumn("order_date", F.lit(as_of)).withColumn(
-        "price_per_unit", F.col("_price")).withColumn("payment_mode", F.coalesce("payment_mode", F.lit("Credit Card")))
+    applied = apply_all(shop, as_of, {"place_order"})
+    return Applied(applied.outcome.select("seq", "accepted", "reason", "order_id", "total_price"), applied.tables, applied.changes)
 
-    orders = placed.select("order_id", "order_date", "customer_id", F.lit("Shipped").alias("order_status"),
-                           "product_id", "seller_id")
-    lines = placed.select("order_item_id", "order_id", "product_id", F.col("quantity").cast("int"),
-                          "price_per_unit", "total_price")
-    payments = placed.select("payment_id", F.col("order_date").alias("payment_date"), "payment_mode",
-                             F.lit("Completed").alias("payment_status"), "order_id")
-    shipments = placed.select("shipping_id", "order_id", F.lit("Pending").alias("delivery_status"),
-                              F.col("order_date").alias("shipping_date"),
-                              F.lit(None).cast(T.DateType()).alias("return_date"))
-    used_total = placed.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("_used"),
-                                                  F.max("seq").alias("seq"),
-                                                  F.max_by("requested_at", "seq").alias("requested_at"))
-    inventory = (shop.inventory.join(used_total.select("product_id", "_used"), "product_id", "left")
-                 .select("inventory_id", "product_id",
-                         (F.col("stock") - F.coalesce("_used", F.lit(0))).cast("int").alias("stock"),
-                         "warehouse_id", "last_stock_date"))
 
-    placed_img = placed.withColumn("payment_date", F.col("order_date")).withColumn(
-        "payment_status", F.lit("Completed"))
-    changes = (change_rows(placed_img, "orders", "INSERT", no_image(), _order_image(status="Pending"), part=0)
-               .unionByName(change_rows(placed_img, "order_items", "INSERT", no_image(), _line_image(), part=1))
-               .unionByName(change_rows(placed_img, "payments", "INSERT", no_image(), _payment_image(), part=3))
-               .unionByName(change_rows(placed_img, "orders", "UPDATE", _order_image(status="Pending"),
-                                        _order_image(status="Shipped"), part=4)))
-    stock_rows = shop.inventory.join(used_total, "product_id")
-    stock_changes = change_rows(
-        stock_rows, "inventory", "UPDATE",
-        image(inventory_id=F.col("inventory_id"), product_id=F.col("product_id"), stock=F.col("stock"),
-              warehouse_id=F.col("warehouse_id"), last_stock_date=F.col("last_stock_date")),
-        image(inventory_id=F.col("inventory_id"), product_id=F.col("product_id"),
-              stock=F.col("stock") - F.col("_used"), warehouse_id=F.col("warehouse_id"),
-              last_stock_date=F.col("last_stock_date")),
-        part=2, key=F.col("inventory_id"))
-    tables = {
-        "orders": shop.orders.unionByName(orders),
-        "order_items": shop.order_items.unionByName(lines),
-        "payments": shop.payments.unionByName(payments),
-        "shippings": shop.shippings.unionByName(shipments),
-        "inventory": inventory,
-    }
-    out = result.select("seq", "accepted", "reason", "order_id", "total_price")
-    return Applied(out, tables, changes.unionByName(stock_changes))
+def set_stock(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
+    """Set every stock row of a product to a new level; a later accepted request for the product wins."""
+    applied = apply_all(shop, as_of, {"set_stock"})
+    rows = F.when(F.col("accepted"), F.col("rows")).cast("int").alias("rows_set")
+    return Applied(applied.outcome.select("seq", "accepted", "reason", "product_id", rows), applied.tables, applied.changes)
 
 
-def _with_stock_left(checked: DataFrame, accepted_qty: DataFrame) -> DataFrame:
-    """Add ``_stock_left``: the product's starting stock minus the quantity accepted before each request."""
-    marks = (checked.filter(F.col("_pre").isNull()).select("seq", "product_id")
-             .join(accepted_qty.select("seq", "quantity"), "seq", "left")
-             .withColumn("_q", F.coalesce(F.col("quantity"), F.lit(0)).cast("long")).drop("quantity"))
-    running = running_sums(marks, [F.col("seq").asc()], {"_through": F.col("_q")}, by=["product_id"])
-    before = running.select("seq", (F.col("_through") - F.col("_q")).alias("_before"))
-    return (checked.join(before, "seq", "left")
-            .withColumn("_stock_left", F.col("_start") - F.coalesce(F.col("_before"), F.lit(0))))
+def restock_products(shop: Shop, as_of: dt.date = DEFAULT_AS_OF) -> Applied:
+    """Add units to every stock row of a product; restocks of one product add up in seq order."""
+    applied = apply_all(shop, as_of, {"restock"})
+    return Applied(applied.outcome.select("seq", "accepted", "reason", "product_id", "stock_after"), applied.tables, applied.changes)

@@ -35,8 +35,8 @@ CASES = [
     ("remove_products", catalog.remove_products, ()),
     ("add_inventory", catalog.add_inventory, ("inventory_id",)),
     ("remove_inventory", catalog.remove_inventory, ()),
-    ("set_stock", catalog.set_stock, ("product_id", "rows_set")),
-    ("restock_products", catalog.restock_products, ("product_id", "stock_after")),
+    ("set_stock", checkout.set_stock, ("product_id", "rows_set")),
+    ("restock_products", checkout.restock_products, ("product_id", "stock_after")),
     ("mark_cancelled", order_changes.mark_cancelled, ("old_status",)),
     ("cancel_orders", order_changes.cancel_orders, ("product_id", "restored_units")),
     ("record_payments", order_changes.record_payments, ("order_status",)),
@@ -86,7 +86,8 @@ def _tiny_shop(spark, stock_rows, requests):
     reqs = spark.createDataFrame(
         [{**{f.name: None for f in REQUESTS.fields}, **r, "kind": "place_order",
           "requested_at": dt.datetime(2025, 7, 1, 12, 0)} for r in requests], REQUESTS)
-    return Shop({"inventory": inventory, "products": products, "customers": customers, "sellers": sellers,
+    categories = spark.createDataFrame([(1, "Tools")], "category_id long, category_name string")
+    return Shop({"categories": categories, "inventory": inventory, "products": products, "customers": customers, "sellers": sellers,
                  "orders": orders, "order_items": empty_lines, "payments": payments, "shippings": shippings,
                  "requests": reqs})
 
@@ -109,9 +110,10 @@ def test_checkout_skips_refused_requests_when_using_stock(spark):
     new_orders = applied.tables["orders"].filter(F.col("order_id") > 10).collect()
     assert {r.order_status for r in new_orders} == {"Shipped"}
     feed = applied.changes.groupBy("source", "op").count().collect()
+    # Each accepted request changes both stock rows.
     assert {(r.source, r.op): r["count"] for r in feed} == {
         ("orders", "INSERT"): 2, ("orders", "UPDATE"): 2, ("order_items", "INSERT"): 2,
-        ("payments", "INSERT"): 2, ("inventory", "UPDATE"): 2}
+        ("payments", "INSERT"): 2, ("inventory", "UPDATE"): 4}
 
 
 def test_checkout_fold_carries_stock_across_arrow_batches(spark, odd_shop, model):
