@@ -183,6 +183,15 @@ def near_rare(logs: np.ndarray, place: np.ndarray) -> np.ndarray:
     return np.where(place > 0, place, np.where(shared, logs, np.inf))[within(RUN)]
 
 
+def pack_near(near: np.ndarray) -> np.ndarray:
+    """The output of ``near_rare`` in half the bytes: places as they are, log2 probabilities in steps of 2^-20."""
+    return np.where(near > 0, np.where(near < np.inf, near, -2.0**31), np.rint(near * 2**20)).astype(np.int32)
+
+
+def unpack_near(packed: np.ndarray) -> np.ndarray:
+    return np.where(packed > 0, packed, np.where(packed == -2**31, np.inf, packed / 2**20))
+
+
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, lang, digest, size in characters, perplexity, worst) for each row of ``docs``.
 
@@ -210,7 +219,7 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
             ends = pa.array(np.cumsum([0, *(r.shape[1] for r in rare)]), pa.int32())
             yield pa.record_batch([batch.column("doc_id"), batch.column("lang"), batch.column("digest"), pa.array(sizes, pa.int64()), pa.array(known, pa.float64()),
                                    pa.array(worst, pa.float64()), pa.ListArray.from_arrays(ends, pa.array(grams)), pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))),
-                                   pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, near)]), pa.int32()), pa.array(np.concatenate(near)))],
+                                   pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, near)]), pa.int32()), pa.array(pack_near(np.concatenate(near))))],
                                   ["doc_id", "lang", "digest", "size", "known", "worst", "rare", "times", "near"])
 
     def add_lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +230,7 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             means, worst = [], []
             for size, known, least, times, near, logs in zip(*(batch.column(c) for c in ("size", "known", "worst", "times", "near", "logs")), strict=True):
-                size, near = size.as_py(), near.values.to_numpy(zero_copy_only=False).copy()
+                size, near = size.as_py(), unpack_near(near.values.to_numpy(zero_copy_only=False))
                 logs = logs.values.to_numpy(zero_copy_only=False) if logs.is_valid else np.empty(0)
                 rare = (near > 0) & (near < np.inf)
                 near[rare] = logs[near[rare].astype(np.int64) - 1]
@@ -230,7 +239,7 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "lang", "digest", "size")), pa.array(means, pa.float64()), pa.array(worst, pa.float64())],
                                   ["doc_id", "lang", "digest", "size", "perplexity", "worst"])
 
-    shape = "doc_id long, lang string, digest long, size long, known double, worst double, rare array<long>, times array<int>, near array<double>"
+    shape = "doc_id long, lang string, digest long, size long, known double, worst double, rare array<long>, times array<int>, near array<int>"
     found = pin(docs.select("doc_id", "lang", "text", F.xxhash64("text", "lang").alias("digest")).mapInArrow(look_up, shape))
     found = found.withColumn("row", F.monotonically_increasing_id())
     rare = found.select("row", F.posexplode("rare").alias("place", "gram"))
