@@ -17,8 +17,9 @@ differ bound the overlap from above. What passes is decided by intersecting the
 sorted shingle arrays.
 
 Groups of copies never become all their pairs. Equal sets collapse to one
-representative; each remaining text is compared with one leader of its tiles,
-and only texts of different components are then compared pair by pair. Close texts
+representative; each remaining text is compared with one leader of its tiles, then,
+where these leave a tile in several components, with ``LEADERS`` others. Only texts that
+are still in different components are compared pair by pair. Close texts
 share many tiles: a pair is left to an earlier tile if one of the ``EARLIER`` tiles before
 this one is shared too, so it is formed about once.
 """
@@ -43,6 +44,7 @@ ORDERS, POINTS = 8, 8
 MISS = 5e-9
 WORDS = 16
 EARLIER = 8
+LEADERS = 12
 _PLACES = (np.arange(POINTS, dtype=np.uint64) * np.uint64(2**64 // POINTS)).astype(np.uint64)
 
 
@@ -140,6 +142,26 @@ def _side(rows: DataFrame, suffix: str, keep: str = "") -> DataFrame:
     return rows.select(*[F.col(c).alias(c if c == keep else f"{c}{suffix}") for c in rows.columns])
 
 
+def _mixed(tiles: DataFrame, known: DataFrame) -> DataFrame:
+    """(key, doc_id, component) of the tiles whose members are not all in one component yet."""
+    placed = tiles.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    return placed.join(mixed, "key", "left_semi")
+
+
+def _with_leaders(open_tiles: DataFrame) -> DataFrame:
+    """Pairs (doc_id_a, doc_id_b) of different components, each a member with one of ``LEADERS`` leaders of its tiles.
+
+    Leaders come first in one of as many hash orders, so the tiles of a group of copies mostly share them.
+    """
+    first = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(order))) for order in range(LEADERS)]
+    leaders = open_tiles.groupBy("key").agg(F.array_distinct(F.array(*first)).alias("leaders"))
+    met = open_tiles.join(leaders, "key").select("doc_id", "component", F.explode("leaders").alias("leader")).where("doc_id <> leader").distinct()
+    of_leader = open_tiles.select(F.col("doc_id").alias("leader"), F.col("component").alias("of_leader")).distinct()
+    pairs = met.join(of_leader, "leader").where("component <> of_leader")
+    return pairs.select(F.least("doc_id", "leader").alias("doc_id_a"), F.greatest("doc_id", "leader").alias("doc_id_b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -175,13 +197,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     to_leader = tiles.where("doc_id > leader").groupBy("doc_id").agg(F.min("leader").alias("doc_id_a")).withColumnRenamed("doc_id", "doc_id_b")
     likely = to_leader.join(_side(bitmaps, "_a"), "doc_id_a").join(_side(bitmaps, "_b"), "doc_id_b").where(may_match("_a", "_b", percent))
     links = pin(_linked(likely.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), sets, percent))
-    known = components(links, "a", "b")
+    open_tiles = pin(_mixed(tiles.select("key", "doc_id"), components(links, "a", "b")))
 
-    placed = tiles.select("key", "doc_id").join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    likely = _with_leaders(open_tiles).join(_side(bitmaps, "_a"), "doc_id_a").join(_side(bitmaps, "_b"), "doc_id_b").where(may_match("_a", "_b", percent))
+    links = pin(links.union(_linked(likely.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), sets, percent)))
     before = Window.partitionBy("doc_id").orderBy("key").rowsBetween(-EARLIER, -1)
-    open_tiles = pin(placed.join(mixed, "key", "left_semi").join(bitmaps, "doc_id").withColumn("earlier", F.collect_list("key").over(before)))
+    open_tiles = _mixed(open_tiles.select("key", "doc_id"), components(links, "a", "b")).join(bitmaps, "doc_id")
+    open_tiles = pin(open_tiles.withColumn("earlier", F.collect_list("key").over(before)))
     across = _side(open_tiles, "_a", "key").join(_side(open_tiles, "_b", "key"), "key").where(
         (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & may_match("_a", "_b", percent)
         & ~F.arrays_overlap("earlier_a", "earlier_b"))
