@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from interleaved_model import Shopkeeper
+
 from mercato import jobs
-from mercato.operators.changes import catalog as catalog_changes
 from mercato.operators.compare import normalize_cells
 from mercato.plans.close import SNAPSHOT_FOLDER, close_day
 from mercato.session import scratch_path
@@ -20,11 +21,15 @@ def rows(df):
 def test_a_request_job_stores_tables_and_changes(spark, odd_dir, odd_shop):
     target = scratch_path(spark, "restock")
     outcome = jobs.restock_products(spark, odd_dir, target)
-    applied = catalog_changes.restock_products(odd_shop, as_of=jobs.AS_OF)
-    assert rows(outcome) == rows(applied.outcome)
-    assert rows(spark.read.parquet(f"{target}/tables/inventory")) == rows(applied.tables["inventory"])
-    changes = spark.read.parquet(f"{target}/changes")
-    assert sorted(r.seq for r in changes.collect()) == list(range(1, applied.changes.count() + 1))
+    model = Shopkeeper(odd_shop.replace(requests=odd_shop.requests.where("kind = 'restock'")))
+    model.run()
+    assert {r.seq: (r.accepted, r.reason) for r in outcome.collect()} == model.outcomes
+    assert {r.seq: r.stock_after for r in outcome.collect() if r.accepted} == {seq: told[2] for seq, told in model.timeline.items()}
+    stored = {r.inventory_id: r.asDict() for r in spark.read.parquet(f"{target}/tables/inventory").collect()}
+    assert stored == model.inventory
+    changes = spark.read.parquet(f"{target}/changes").collect()
+    assert sorted(r.seq for r in changes) == list(range(1, len(changes) + 1))
+    assert {r.request_seq for r in changes} == set(model.timeline)
 
 
 def test_closing_days_keeps_history(spark, odd_shop):
