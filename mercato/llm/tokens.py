@@ -28,6 +28,9 @@ _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", r"\t-\r\x20"
 WORD_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d|[{_L}]+|[{_N}]|[^{_S}{_L}{_N}]+"
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _beyond_latin = re.compile(r"[^\x00-\x84\x86-\x9f¡-ɏ]").search
+#: What a lower-casing vocabulary's split handles: no control characters but line breaks and tabs, and letters that stay in range in lower case.
+_lower_latin = "".join(c for c in map(chr, range(0xA1, 0x250)) if c != "\xad" and len(c.lower()) == 1 and c.lower() <= "\u024f")
+_beyond_words = re.compile(rf"[^\t\n\r\x20-\x7e{_lower_latin}]").search
 CACHE_ENTRIES = 1_000_000
 
 
@@ -102,7 +105,7 @@ def frequent_lengths(path: str) -> dict[str, int]:
 
 def count_text(path: str, lengths: PieceCache, text: str) -> int:
     """The number of tokens of a text under a lower-casing word vocabulary."""
-    if not is_plain(text):
+    if "<|" in text or _beyond_words(text):
         return len(tokenizer(path).encode(text, add_special_tokens=False))
     return sum(map(lengths.__getitem__, _split_words(text.lower())))
 

@@ -23,6 +23,14 @@ def test_counts_equal_the_library(spark, word_file):
         assert (found[doc_id].n_bytes, found[doc_id].n_tokens, found[doc_id].over_limit) == (len((text or "").encode()), n, n > 2048)
 
 
+def test_every_latin_and_control_character_counts_as_in_the_library(word_file):
+    library, lengths = Tokenizer.from_file(word_file), tokens.length_cache(word_file)
+    texts = [shape.replace("@", chr(code)) for code in range(0x260) for shape in ("a@b", "@", "A @@ 1@", "don@t")]
+    wanted = [len(e) for e in library.encode_batch(texts, add_special_tokens=False)]
+    found = [tokens.count_text(word_file, lengths, text) for text in texts]
+    assert [(t, a, b) for t, a, b in zip(texts, found, wanted, strict=True) if a != b] == []
+
+
 def test_byte_ids_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     for text in TEXTS:
