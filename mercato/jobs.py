@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import baskets, catalog, compare, daily, demand, grouping, orders, quality, sales, search, sets, text, windows
+from mercato.operators import baskets, catalog, compare, daily, demand, fulfilment, grouping, orders, quality, sales, search, sets, text, windows
 from mercato.operators.changes import Applied, checkout, interleaved, keys, parties, store
 from mercato.operators.changes import catalog as catalog_changes
 from mercato.operators.changes import orders as order_changes
@@ -114,6 +114,7 @@ duplicate_seller_names = on_shop(grouping.duplicate_seller_names)
 # Planning.
 restock_plan = on_shop(demand.restock_plan, as_of=AS_OF)
 basket_pairs = on_shop(baskets.basket_pairs)
+seller_fulfilment = on_shop(fulfilment.seller_fulfilment)
 
 # Windows.
 price_ranks = on_shop(windows.price_ranks)
