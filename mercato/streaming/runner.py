@@ -5,10 +5,13 @@ state, and hands each micro-batch to ``foreachBatch``, which writes every
 derived output of that batch into a folder named by the batch id. Rewriting a
 batch's folders on a retry gives the same files, so a restart from the
 checkpoint neither loses nor doubles rows. Readers combine the batch folders:
-append outputs are their union, counters are summed per customer, and each
-order is advanced once, under its lowest-seq Completed payment over all
-batches. No batch reads the outputs of earlier batches, so the work per batch
-does not grow with the life of the stream.
+append outputs are their union, and each order is advanced once, under its
+lowest-seq Completed payment over all batches.
+
+Counters are merged as the stream goes: every second batch takes in the one before,
+every fourth the three before, and so on. All counters up to batch n lie in at most
+log2(n) + 1 folders, so reading them after a thousand batches costs what it does after
+ten, and a counter is rewritten at most that often.
 
 The deduplication state holds one key per distinct seq; sessions built by
 ``mercato.session.build_session`` keep it in the RocksDB state store.
@@ -16,6 +19,7 @@ The deduplication state holds one key per distinct seq; sessions built by
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +64,26 @@ class FeedOutputs:
         return f"{self.root.rstrip('/')}/_checkpoint"
 
 
+def covering_batches(batches: int, after: int = 0) -> list[int]:
+    """The batch ids whose counter folders together hold the batches from number ``after`` up to ``batches`` (both counted from 1)."""
+    found = []
+    while batches > after:
+        found.append(batches - 1)
+        batches -= batches & -batches
+    return found
+
+
+def _counters(spark: SparkSession, outputs: FeedOutputs, batch_ids: list[int]) -> DataFrame:
+    return spark.read.parquet(*[outputs.batch_folder("customer_counters", i) for i in batch_ids])
+
+
+def merged_counters(deltas: DataFrame, batch_id: int, outputs: FeedOutputs) -> DataFrame:
+    """The counters that this batch's folder holds: its own, merged with those of the batches it takes in."""
+    number = batch_id + 1
+    earlier = covering_batches(number - 1, after=number - (number & -number))
+    return feeds.merge_counters(deltas.unionByName(_counters(deltas.sparkSession, outputs, earlier))) if earlier else deltas
+
+
 def write_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs, products: DataFrame,
                 orders: DataFrame) -> None:
     """Derive and write every output of one deduplicated micro-batch of changes."""
@@ -67,7 +91,7 @@ def write_batch(batch: DataFrame, batch_id: int, outputs: FeedOutputs, products:
     try:
         derived = {
             "order_log": feeds.order_audit_log(batch, deduplicate=False),
-            "customer_counters": feeds.counter_deltas(batch, deduplicate=False),
+            "customer_counters": merged_counters(feeds.counter_deltas(batch, deduplicate=False), batch_id, outputs),
             "category_ledger": feeds.category_sales_ledger(batch, products, deduplicate=False),
         }
         guarded = feeds.guard_negative_stock(batch, deduplicate=False)
@@ -108,7 +132,8 @@ def read_output(spark: SparkSession, outputs: FeedOutputs, name: str) -> DataFra
     folder = outputs.folder(name)
     rows = spark.read.option("basePath", folder).parquet(f"{folder}/batch_id=*").drop("batch_id")
     if name == "customer_counters":
-        return feeds.merge_counters(rows)
+        latest = max(int(re.search(r"batch_id=(\d+)", file)[1]) for file in rows.inputFiles())
+        return feeds.merge_counters(_counters(spark, outputs, covering_batches(latest + 1)))
     if name == "paid_advances":
         return feeds.first_advances(rows)
     return rows

@@ -17,7 +17,7 @@ from mercato.sources import csv as shop_csv
 from mercato.sources.snapshots import materialize_daily_revenue, read_snapshot, upsert_snapshot, write_snapshot
 from mercato.sources.tables import apply_defaults, bulk_load
 from mercato.streaming import feeds
-from mercato.streaming.runner import FeedOutputs, read_output, run_feed_stream
+from mercato.streaming.runner import FeedOutputs, covering_batches, merged_counters, read_output, run_feed_stream
 
 
 def _same(a, b):
@@ -53,6 +53,18 @@ def test_stream_in_pieces_with_restart_equals_batch(spark, odd_shop):
     assert _same(read_output(spark, outputs, "paid_advances"), feeds.advance_paid_orders(changes, odd_shop.orders))
 
 
+def test_counters_lie_in_few_folders_however_many_batches(spark, odd_shop, tmp_path):
+    outputs, inserts = FeedOutputs(str(tmp_path)), feeds.distinct_changes(odd_shop.changes).persist()
+    for batch_id in (0, 1, 2, 2, 3, 4, 5, 6):
+        part = inserts.where(F.col("seq") % 7 == batch_id)
+        counters = merged_counters(feeds.counter_deltas(part, deduplicate=False), batch_id, outputs)
+        counters.write.mode("overwrite").parquet(outputs.batch_folder("customer_counters", batch_id))
+        held = feeds.customer_order_counters(inserts.where(F.col("seq") % 7 <= batch_id))
+        assert _same(read_output(spark, outputs, "customer_counters"), held)
+    assert all(len(covering_batches(n)) <= n.bit_length() for n in range(1, 5_000))
+    assert covering_batches(7) == [6, 5, 3]
+
+
 def test_bulk_load_stores_every_row(spark, odd_dir, odd_shop):
     target = tempfile.mkdtemp(prefix="bulk-test-")
     counts = {r.table_name: r.row_count for r in bulk_load(spark, odd_dir, target).collect()}
