@@ -44,7 +44,7 @@ ORDERS, POINTS = 8, 8
 MISS = 5e-9
 WORDS = 16
 EARLIER = 8
-LEADERS = 12
+LEADERS = 4
 _PLACES = (np.arange(POINTS, dtype=np.uint64) * np.uint64(2**64 // POINTS)).astype(np.uint64)
 
 
