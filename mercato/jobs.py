@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import baskets, catalog, compare, daily, demand, fulfilment, grouping, orders, quality, sales, search, sets, text, windows
+from mercato.operators import accounts, baskets, catalog, compare, customers, daily, demand, fulfilment, grouping, history, orders, quality, sales, search, sets, text, windows
 from mercato.operators.changes import Applied, checkout, interleaved, keys, parties, store
 from mercato.operators.changes import catalog as catalog_changes
 from mercato.operators.changes import orders as order_changes
@@ -19,7 +19,7 @@ from mercato.plans import close, dashboard, requests, sql
 from mercato.plans import feeds as feed_plans
 from mercato.session import scratch_path
 from mercato.shop import Shop
-from mercato.sources import snapshots, tables
+from mercato.sources import consistent, snapshots, tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -116,6 +116,12 @@ restock_plan = on_shop(demand.restock_plan, as_of=AS_OF)
 basket_pairs = on_shop(baskets.basket_pairs)
 seller_fulfilment = on_shop(fulfilment.seller_fulfilment)
 
+# Accounts and customers.
+refunds_due = on_shop(accounts.refunds_due)
+monthly_profit = on_shop(accounts.monthly_profit)
+customer_cohorts = on_shop(customers.customer_cohorts)
+customers_page = on_shop(customers.customers_page, page=1, page_size=50)
+
 # Windows.
 price_ranks = on_shop(windows.price_ranks)
 running_revenue = on_shop(windows.running_revenue)
@@ -216,6 +222,23 @@ def materialize_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.materialize_daily_revenue(Shop.read(spark, path), scratch_path(spark, "daily-revenue"))
 
 
+def writing(fn: Callable[..., DataFrame], **params) -> Job:
+    """A job that reads the shop at ``path`` and calls ``fn(shop, target, **params)``; without a target it writes to a fresh folder."""
+
+    def job(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+        return fn(Shop.read(spark, path), target or scratch_path(spark, fn.__name__), **params)
+
+    job.__name__ = fn.__name__
+    job.__qualname__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+consistent_load = writing(consistent.consistent_load, as_of=AS_OF)
+renumber_keys = writing(keys.renumber_keys)
+merge_customers = writing(customers.merge_customers)
+order_versions = writing(history.order_versions)
+
 # Plans over several operators.
 dashboard_refresh = dashboard.dashboard_refresh
 nightly_close = close.nightly_close

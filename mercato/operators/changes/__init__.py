@@ -80,7 +80,7 @@ def number_accepted(outcome: DataFrame, start: Column, name: str, **more: Column
     starts = {name: start, **more}
     base = outcome.drop(*[c for c in starts if c in outcome.columns])
     accepted = base.filter(F.col("accepted"))
-    numbered = row_numbers(accepted.select("seq"), [F.col("seq").asc()], name="_rank")
+    numbered = row_numbers(accepted.select("seq"), [F.col("seq").asc()], name="_rank", kind="long")
     ids = numbered.select("seq", *[(s + F.col("_rank")).cast("long").alias(c) for c, s in starts.items()])
     return base.join(ids, "seq", "left")
 
@@ -126,7 +126,7 @@ def number_changes(changes: DataFrame, start: Column | None = None, first: Seque
     """
     order = [F.col(c).asc() for c in first] + [F.col("request_seq").asc(), F.col("part").asc(),
                                                F.col("part_key").asc()]
-    numbered = row_numbers(changes, order, name="_n")
+    numbered = row_numbers(changes, order, name="_n", kind="long")
     base = start if start is not None else F.lit(0)
     return numbered.select((base + F.col("_n")).cast("long").alias("seq"), "ts", "source", "op", "before", "after",
                            "request_seq")

@@ -35,10 +35,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def row_numbers(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "row_number",
-                partitions: int | None = None, with_group_size: str | None = None) -> DataFrame:
+                partitions: int | None = None, with_group_size: str | None = None, kind: str = "int") -> DataFrame:
     """Add ``name`` = 1, 2, … in ``order`` within each group of ``by`` columns.
 
-    With ``with_group_size`` the group's row count is added under that name too.
+    Numbers are of type ``kind``; a group of over two billion rows needs "long". With ``with_group_size`` the group's row count is added under that name too.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -55,7 +55,7 @@ def row_numbers(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
     stats = stats.drop(_N)
 
     out = null_safe_join(pinned, stats, [_PART, *by])
-    out = out.withColumn(name, (F.col(_OFFSET) + F.col(_POS) - F.col(_FIRST) + 1).cast("int"))
+    out = out.withColumn(name, (F.col(_OFFSET) + F.col(_POS) - F.col(_FIRST) + 1).cast(kind))
     return out.drop(_PART, _POS, _FIRST, _OFFSET)
 
 
