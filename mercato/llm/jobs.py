@@ -55,12 +55,11 @@ def web_captures(spark: SparkSession, path: str) -> DataFrame:
     """Archive all pages as WARC files, read them back and describe each capture."""
     archive = scratch_path(spark, "warc")
     warc.write_archives(_table(spark, path, "pages"), archive)
-    found = warc.captures(warc.read_records(spark, archive))
+    found = warc.captures(warc.without_payloads(warc.read_records(spark, archive)))
     response = F.col("response")
-    size = F.regexp_extract(F.substring(response["content"], 1, 200).cast("string"), r"Content-Length: (\d+)", 1).cast("long")
     page = F.regexp_extract(F.col("metadata.content").cast("string"), r"page-id: (-?\d+)", 1).cast("long")
     refers_to = F.regexp_extract(response["refers_to"], r"urn:capture:(-?\d+)", 1).cast("long")
-    return found.select(page.alias("page_id"), size.alias("payload_bytes"), F.substring_index(response["digest"], ":", -1).alias("payload_digest"),
+    return found.select(page.alias("page_id"), response["payload_bytes"].alias("payload_bytes"), response["payload_digest"].alias("payload_digest"),
                         response["type"].alias("record_type"), refers_to.alias("refers_to"))
 
 

@@ -76,15 +76,18 @@ def plan(docs: DataFrame, old_shard: str, shards: int, weights: list[int] | None
     placed = running_sums(sized, [F.col("doc_id")], {"until": F.col("size")}, by=["old_shard"])
     middle = F.col("until") - F.expr("size div 2") - 1
     moved = placed.join(F.broadcast(blocks), (F.col("old_shard") == F.col("from_shard")) & (middle >= F.col("first")) & (middle < F.col("last")))
-    numbered = row_numbers(moved.select("doc_id", "text_hash", "size", "old_shard", "shard"), [F.col("doc_id")], by=["shard"], name="slot")
-    return numbered.withColumn("slot", F.col("slot").cast("long") - 1)
+    numbered = row_numbers(moved.select("doc_id", "text_hash", "size", "old_shard", "shard"), [F.col("doc_id")], by=["shard"], name="slot", kind="long")
+    return numbered.withColumn("slot", F.col("slot") - 1)
 
 
 def _with_text(docs: DataFrame, placed: DataFrame) -> DataFrame:
-    """Placed documents with their texts; rows that repeat a document each get its text once."""
-    texts = docs.select("doc_id", "text", F.hash("text").alias("text_hash")).dropDuplicates(["doc_id", "text_hash"])
-    same = placed["doc_id"].eqNullSafe(texts["doc_id"]) & (placed["text_hash"] == texts["text_hash"])
-    return placed.join(texts, same).select(placed["doc_id"], "text", "size", "old_shard", "slot", "shard")
+    """Placed documents with their texts; rows that repeat a document each get its text once.
+
+    The id as text, empty for null, makes a plain join key: dropping repeats and joining then share one shuffle of the texts.
+    """
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_name")
+    texts = docs.select(name, F.hash("text").alias("text_hash"), "text").dropDuplicates(["_name", "text_hash"])
+    return placed.select("*", name).join(texts, ["_name", "text_hash"]).select("doc_id", "text", "size", "old_shard", "slot", "shard")
 
 
 def rewrite(docs: DataFrame, placed: DataFrame, path: str) -> None:

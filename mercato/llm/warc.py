@@ -51,12 +51,17 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     html = F.coalesce("html", F.lit(""))
     sized = pages.where("page_id IS NOT NULL").select("page_id", F.regexp_replace("url", r"[\r\n]+", " ").alias("url"), html.alias("html"),
                                                      base32_sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("bytes"))
-    firsts = sized.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    known = sized.join(firsts.where("n > 1").drop("n"), "digest", "left")
+    # Who repeats whom is decided on digests alone; the html is shuffled once, into the archive files.
+    digests = sized.where(F.col("bytes") >= min_revisit_bytes).select("page_id", "digest")
+    firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    revisits = digests.join(firsts, "digest").where("first < page_id").select("page_id", "digest", "first").distinct()
+    total = sized.agg(F.sum(F.col("bytes") + 1500)).first()[0] or 0
+    files, row = max(1, -(-total // FILE_BYTES)), ["page_id", "digest"]
+    known = sized.repartition(files, *row).join(revisits.repartition(files, *row), row, "left")
     name = F.concat(F.lit("urn:capture:"), F.col("page_id").cast("string"))
     digest, uri, bare = F.concat(F.lit("sha1:"), F.col("digest")), F.col("url"), F.concat(F.lit("<"), name, F.lit(">"))
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "), F.col("bytes").cast("string"), F.lit(CRLF * 2))
-    again = F.col("first") < F.col("page_id")
+    again = F.col("first").isNotNull()
     answer = F.when(again, _record("revisit", name, uri, head, "application/http; msgtype=response", WARC_Payload_Digest=digest,
                                    WARC_Refers_To=F.concat(F.lit("<urn:capture:"), F.col("first").cast("string"), F.lit(">")),
                                    WARC_Profile=F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(
@@ -65,8 +70,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
                     "application/http; msgtype=request", WARC_Concurrent_To=bare)
     about = _record("metadata", F.concat(name, F.lit(":metadata")), uri, F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(CRLF)),
                     "application/warc-fields", WARC_Concurrent_To=bare)
-    total = sized.agg(F.sum(F.col("bytes") + 1500)).first()[0] or 0
-    records = known.repartition(max(1, -(-total // FILE_BYTES))).select(F.explode(F.array(asked, answer, about)).alias("value"))
+    records = known.select(F.explode(F.array(asked, answer, about)).alias("value"))
     records.write.option("lineSep", "\n").text(path)
 
 
@@ -102,6 +106,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content").mapInArrow(split, _RECORD)
 
 
+def without_payloads(records: DataFrame) -> DataFrame:
+    """Records with payload_bytes and payload_digest in place of the payloads, so that joining them moves no pages.
+
+    A response's are measured on the bytes read, a revisit's are those that it states. Requests and metadata keep their content.
+    """
+    kind, content = F.col("type"), F.col("content").cast("string")
+    head = F.substring_index(content, CRLF * 2, 1)
+    payload = F.substring(F.col("content"), F.octet_length(head) + 5, F.octet_length("content"))
+    stated = F.regexp_extract(head, r"Content-Length: (\d+)", 1).cast("long")
+    size = F.when(kind == "response", F.octet_length(payload).cast("long")).when(kind == "revisit", stated)
+    digest = F.when(kind == "response", base32_sha1(payload)).when(kind == "revisit", F.substring_index("digest", ":", -1))
+    return records.withColumns({"payload_bytes": size, "payload_digest": digest, "content": F.when(kind.isin("request", "metadata"), F.col("content"))})
+
+
 def captures(records: DataFrame) -> DataFrame:
     """One row per capture: record_id, and the request, response and metadata records as structs.
 

@@ -24,6 +24,17 @@ def test_round_trip(spark, tmp_path):
         assert bytes(capture.metadata.content) == f"page-id: {i}\r\n".encode() and capture.request.content.startswith(b"GET ")
 
 
+def test_sizes_and_digests_in_place_of_payloads(spark, tmp_path):
+    html = {1: "é\r\n\r\nb", 2: "", 3: "é\r\n\r\nb", 4: None, 5: "y" * 70_000}
+    write = spark.createDataFrame([(i, "http://a/", h, "own") for i, h in html.items()], SHAPE)
+    warc.write_archives(write, f"{tmp_path}/archive")
+    for capture in warc.captures(warc.without_payloads(warc.read_records(spark, f"{tmp_path}/archive"))).collect():
+        payload = (html[int(capture.record_id.rsplit(":", 1)[1])] or "").encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert (capture.response.payload_bytes, capture.response.payload_digest, capture.response.content) == (len(payload), digest, None)
+        assert capture.metadata.content and capture.request.content
+
+
 def test_small_payloads_are_not_revisits(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "ab", ""), (2, "u", "ab", ""), (3, "u", "abcdef", ""), (4, "u", "abcdef", "")], SHAPE)
     warc.write_archives(pages, f"{tmp_path}/archive", min_revisit_bytes=3)
