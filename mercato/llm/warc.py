@@ -6,26 +6,28 @@ The request and metadata name the response in WARC-Concurrent-To, which is what
 puts a transaction together again, wherever its records lie.
 
 Records end in an empty line, so Spark's text writer stores them byte for byte with
-a line feed as separator, on any file system it knows.
+a line feed as separator, on any file system it knows. Archive files are compressed whole.
 """
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.session import pin
+
 CRLF = "\r\n"
-#: Archive files hold about this many bytes, because a file is read by one task.
+#: Archive files hold about this many bytes before compression, because a file is read by one task.
 FILE_BYTES = 32 << 20
 _RECORD = "record_id string, type string, concurrent_to string, refers_to string, digest string, uri string, content binary"
 
 
-def base32_sha1(data: Column) -> Column:
-    """The SHA-1 of binary data in upper-case base32: each five hex digits are four base32 digits."""
-    hex_digest = F.sha1(data)
+def base32(hex_digest: Column) -> Column:
+    """A SHA-1 from hexadecimal to upper-case base32: each five hex digits are four base32 digits."""
     parts = [F.lpad(F.conv(F.substring(hex_digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
     return F.translate(F.upper(F.concat(*parts)), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
@@ -50,16 +52,17 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     """
     html = F.coalesce("html", F.lit(""))
     sized = pages.where("page_id IS NOT NULL").select("page_id", F.regexp_replace("url", r"[\r\n]+", " ").alias("url"), html.alias("html"),
-                                                     base32_sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("bytes"))
-    # Who repeats whom is decided on digests alone; the html is shuffled once, into the archive files.
-    digests = sized.where(F.col("bytes") >= min_revisit_bytes).select("page_id", "digest")
+                                                     F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("bytes"))
+    # Who repeats whom is decided on stored digests alone; the html is shuffled once, into the archive files.
+    sizes = pin(sized.select("page_id", "digest", "bytes"))
+    digests = sizes.where(F.col("bytes") >= min_revisit_bytes)
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     revisits = digests.join(firsts, "digest").where("first < page_id").select("page_id", "digest", "first").distinct()
-    total = sized.agg(F.sum(F.col("bytes") + 1500)).first()[0] or 0
+    total = sizes.agg(F.sum(F.col("bytes") + 1500)).first()[0] or 0
     files, row = max(1, -(-total // FILE_BYTES)), ["page_id", "digest"]
     known = sized.repartition(files, *row).join(revisits.repartition(files, *row), row, "left")
     name = F.concat(F.lit("urn:capture:"), F.col("page_id").cast("string"))
-    digest, uri, bare = F.concat(F.lit("sha1:"), F.col("digest")), F.col("url"), F.concat(F.lit("<"), name, F.lit(">"))
+    digest, uri, bare = F.concat(F.lit("sha1:"), base32(F.col("digest"))), F.col("url"), F.concat(F.lit("<"), name, F.lit(">"))
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "), F.col("bytes").cast("string"), F.lit(CRLF * 2))
     again = F.col("first").isNotNull()
     answer = F.when(again, _record("revisit", name, uri, head, "application/http; msgtype=response", WARC_Payload_Digest=digest,
@@ -71,11 +74,13 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     about = _record("metadata", F.concat(name, F.lit(":metadata")), uri, F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(CRLF)),
                     "application/warc-fields", WARC_Concurrent_To=bare)
     records = known.select(F.explode(F.array(asked, answer, about)).alias("value"))
-    records.write.option("lineSep", "\n").text(path)
+    records.write.option("lineSep", "\n").text(path, compression="gzip")
 
 
 def parse(data: bytes) -> Iterator[dict]:
-    """The records of an uncompressed archive, found by their Content-Length."""
+    """The records of an archive, found by their Content-Length; gzip members are unpacked first."""
+    if data.startswith(b"\x1f\x8b"):
+        data = gzip.decompress(data)
     at = 0
     while (start := data.find(b"WARC/", at)) >= 0:
         end = data.index(b"\r\n\r\n", start)
@@ -116,8 +121,10 @@ def without_payloads(records: DataFrame) -> DataFrame:
     payload = F.substring(F.col("content"), F.octet_length(head) + 5, F.octet_length("content"))
     stated = F.regexp_extract(head, r"Content-Length: (\d+)", 1).cast("long")
     size = F.when(kind == "response", F.octet_length(payload).cast("long")).when(kind == "revisit", stated)
-    digest = F.when(kind == "response", base32_sha1(payload)).when(kind == "revisit", F.substring_index("digest", ":", -1))
-    return records.withColumns({"payload_bytes": size, "payload_digest": digest, "content": F.when(kind.isin("request", "metadata"), F.col("content"))})
+    # The digest is a column of its own first: written into its eight base32 parts, it would be computed for each.
+    hashed = records.withColumns({"payload_bytes": size, "_sha1": F.when(kind == "response", F.sha1(payload)), "content": F.when(kind.isin("request", "metadata"), F.col("content"))})
+    stated_digest = F.when(kind == "revisit", F.substring_index("digest", ":", -1))
+    return hashed.withColumn("payload_digest", F.coalesce(base32(F.col("_sha1")), stated_digest)).drop("_sha1")
 
 
 def captures(records: DataFrame) -> DataFrame:
