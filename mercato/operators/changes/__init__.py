@@ -51,8 +51,8 @@ def first_failing(*checks: tuple[Column, str]) -> Column:
 
 def has_key(df: DataFrame, parent: DataFrame, column: str, parent_column: str | None = None,
             name: str = "_found") -> DataFrame:
-    """Add boolean ``name``: the row's ``column`` value occurs in ``parent``."""
-    keys = (parent.select(F.col(parent_column or column).alias(column)).filter(F.col(column).isNotNull())
+    """Add boolean ``name``: the row's ``column`` value occurs in ``parent``, of which only the values asked for are kept."""
+    keys = (parent.select(F.col(parent_column or column).alias(column)).join(df.select(column).distinct(), column, "left_semi")
             .distinct().withColumn(name, F.lit(True)))
     return df.join(keys, column, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
