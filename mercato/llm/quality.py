@@ -13,8 +13,9 @@ surprise the model most are therefore scored as well, with a limit of their own.
 The model has the orders 1, 2, 3 and ``LONG``. Characters fall into ``SYMBOLS``
 classes, so the three short orders have at most SYMBOLS^3 entries and are broadcast.
 The long order grows with the corpus: its counts stay a table sharded by gram. The
-most frequent grams, ``FREQUENT`` at most, are broadcast too; the grams of a document
-that are not among them are joined with the sharded counts.
+most frequent grams, ``FREQUENT`` at most, are broadcast too, and a bitmap of the contexts
+that the trusted texts hold: after any other context the short orders alone decide. Only
+grams that neither settles are joined with the sharded counts.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.filters import among
 from mercato.session import pin
 
 SYMBOLS = 128
@@ -46,11 +48,13 @@ FEW_SLACK = 1.5
 
 class Model(NamedTuple):
     """``short``: probabilities of all trigrams; ``frequent``: the most frequent long grams, sorted, and ``logs`` their
-    log2 probabilities; ``own`` (gram, own) and ``down`` (context, weight): the sharded long order."""
+    log2 probabilities; ``contexts``: a bit for every possible context of a long gram, set if it occurs; ``own`` (gram, own)
+    and ``down`` (context, weight): the sharded long order."""
 
     short: np.ndarray
     frequent: np.ndarray
     logs: np.ndarray
+    contexts: np.ndarray
     own: DataFrame
     down: DataFrame
 
@@ -145,15 +149,26 @@ def most_frequent(long: DataFrame) -> DataFrame:
     return long.where(size >= least)
 
 
+def context_bits(down: DataFrame) -> np.ndarray:
+    """A bitmap of the contexts in ``down``: SYMBOLS^(LONG - 1) bits, however many there are."""
+    place = F.col("context") + 1
+    parts = down.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
+    bits = np.zeros((SYMBOLS ** (LONG - 1) >> 15, 1 << 12), np.uint8)
+    for part, found in zip(parts["part"].to_pylist(), parts["bits"], strict=True):
+        bits[part - 1] = np.frombuffer(found.as_buffer(), np.uint8)
+    return bits.reshape(-1)
+
+
 def train(trusted: DataFrame) -> Model:
-    """The model of all texts in ``trusted``. At most SYMBOLS^3 + FREQUENT rows reach the driver."""
+    """The model of all texts in ``trusted``. At most SYMBOLS^3 + FREQUENT rows and the bitmap of contexts reach the driver."""
     counts = pin(count_grams(trusted))
     short = short_orders(counts)
     long = pin(_discounted(counts))
     top = most_frequent(long).select("gram", "own", "weight").toArrow().to_pandas().sort_values("gram")
     grams = np.append(top.gram.to_numpy(np.int64), np.iinfo(np.int64).max)
     logs = np.append(np.log2(top.own + top.weight * short[grams[:-1] % SYMBOLS**3]), 0)
-    return Model(short, grams, logs, long.select("gram", "own"), long.groupBy("context").agg(F.first("weight").alias("weight")))
+    down = long.groupBy("context").agg(F.first("weight").alias("weight"))
+    return Model(short, grams, logs, context_bits(down), long.select("gram", "own"), down)
 
 
 def worst_run(logs: np.ndarray, size: int) -> float:
@@ -198,17 +213,21 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     ``perplexity`` is that per character of the whole text, ``worst`` that of its most
     surprising run; both are null for a null or blank text.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((model.short, model.frequent, model.logs))
+    tables = docs.sparkSession.sparkContext.broadcast((model.short, model.frequent, model.logs, model.contexts))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, frequent, logs = tables.value
+        short, frequent, logs, contexts = tables.value
         for batch in batches:
             sizes, known, worst, rare, near = [], [], [], [], []
             for text in batch.column("text"):
                 grams, where, times = np.unique(long_grams(text.as_py()), return_inverse=True, return_counts=True)
                 at = np.searchsorted(frequent, grams)
                 hit = frequent[at] == grams
+                context = grams // SYMBOLS
+                new = ~hit & (contexts[context >> 3] >> (context & 7) & 1 == 0)
                 log = np.where(hit, logs[at], 0.0)
+                log[new] = np.log2(short[grams[new] % SYMBOLS**3])
+                hit |= new
                 each, place = log[where], np.where(hit, 0, np.cumsum(~hit))[where]
                 sizes.append(len(where))
                 known.append(float(log @ times))
@@ -291,7 +310,7 @@ def accept(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, run_quan
     are, repeated rows too; a column already named ``score`` is replaced.
     """
     marks = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    trusted = docs.where(~held_out(F.xxhash64("text", "lang"))).select("doc_id", "text").join(marks, "doc_id", "left_semi")
+    trusted = among(docs.where(~held_out(F.xxhash64("text", "lang"))).select("doc_id", "text"), marks, "doc_id")
     scores = pin(perplexities(docs, train(trusted)))
     kept = with_limits(scores, marks, quantile, run_quantile, slack).where("perplexity <= limit AND worst <= run_limit").select(
         F.col("doc_id").alias("_scored_id"), F.col("digest").alias("_scored_digest"), F.col("perplexity").alias(score)).dropDuplicates(["_scored_id", "_scored_digest"])

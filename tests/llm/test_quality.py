@@ -44,6 +44,12 @@ def test_frequent_and_joined_grams_give_the_plain_model(spark, monkeypatch):
         assert np.isclose(worst[doc.doc_id], 2 ** -runs.min(), rtol=1e-4)
 
 
+def test_contexts_of_the_trusted_texts_are_marked(spark):
+    model = quality.train(corpus(spark, [prose(i, 40) for i in range(5)]))
+    marked = np.flatnonzero(np.unpackbits(model.contexts, bitorder="little"))
+    assert marked.tolist() == sorted(r.context for r in model.down.collect())
+
+
 def test_held_out_documents(spark):
     texts = [prose(i, 120) for i in range(80)] + [junk(i) for i in range(40)] + [None, "", "  \n"]
     docs = corpus(spark, texts)
