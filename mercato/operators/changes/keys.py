@@ -59,7 +59,8 @@ def renumber_keys(shop: Shop, path: str) -> DataFrame:
     """Give every table the keys 1, 2, 3, ... in the order of the old ones, and write tables and maps under ``path``.
 
     Rows that share a key share the new one. Foreign keys follow; one without a parent becomes null, as its number may
-    now belong to another row. ``path/maps`` holds old_id and new_id per table, ``path/tables`` the renumbered tables.
+    now belong to another row. ``path/maps`` holds old_id and new_id per table, ``path/tables`` the renumbered tables,
+    each with the column old_id besides its own.
     Returns one row per stored row: table_name, old_id, new_id and its foreign keys.
     """
     spark = shop.orders.sparkSession
@@ -70,15 +71,13 @@ def renumber_keys(shop: Shop, path: str) -> DataFrame:
         maps[table] = spark.read.parquet(f"{path}/maps/{table}")
     report = []
     for table, key in PRIMARY_KEYS.items():
-        renumbered, parents = shop.table(table), {column: of for (child, column), of in FOREIGN_KEYS.items() if child == table}
+        renumbered, parents = shop.table(table).withColumn("old_id", F.col(key)), {column: of for (child, column), of in FOREIGN_KEYS.items() if child == table}
         for column, of in {key: table, **parents}.items():
             renumbered = rewrite_key(renumbered, column, maps[of], keep_unmapped=False)
         stored = f"{path}/tables/{STORED_NAMES.get(table, table)}.parquet"
         renumbered.write.parquet(stored)
         links = [(F.col(c) if c in parents else F.lit(None).cast("long")).alias(c) for c in dict.fromkeys(PRIMARY_KEYS[of] for of in FOREIGN_KEYS.values())]
-        rows = spark.read.parquet(stored).select(F.col(key).alias("new_id"), *links)
-        report.append(rows.join(maps[table], "new_id", "left").select(F.lit(STORED_NAMES.get(table, table)).alias("table_name"), "old_id", "new_id", "category_id",
-                                                                      "customer_id", "seller_id", "product_id", "order_id"))
+        report.append(spark.read.parquet(stored).select(F.lit(STORED_NAMES.get(table, table)).alias("table_name"), "old_id", F.col(key).alias("new_id"), *links))
     return union_all(report)
 
 

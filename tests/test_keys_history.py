@@ -51,6 +51,9 @@ def test_renumbered_keys_equal_sql_and_stay(spark, odd_shop, odd_duck, tmp_path)
     assert_same_rows(keys.renumber_keys(odd_shop, f"{tmp_path}/once"), odd_duck, keys.RENUMBER_KEYS_SQL)
     again = keys.renumber_keys(Shop.read(spark, f"{tmp_path}/once/tables"), f"{tmp_path}/twice")
     assert again.where("old_id <> new_id").count() == 0
+    stored = spark.read.parquet(f"{tmp_path}/once/tables/shop_orders.parquet").join(
+        spark.read.parquet(f"{tmp_path}/once/maps/orders").withColumnRenamed("new_id", "order_id"), ["old_id", "order_id"])
+    assert stored.count() == odd_shop.orders.where("order_id IS NOT NULL").count(), "each stored row names its old key"
     for name in schema.TABLES:
         before, after = (Shop.read(spark, f"{tmp_path}/{run}/tables").table(name) for run in ("once", "twice"))
         assert before.exceptAll(after).count() == 0 and before.count() == after.count() == odd_shop.table(name).count()
