@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
 from mercato.session import build_session
 from mercato.shop import Shop
-from table_checks import duck_over
-
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
+from table_checks import data_dir, duck_over
 
 
 @pytest.fixture(scope="session")
@@ -23,10 +20,6 @@ def spark():
     yield session
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
-
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return data_dir("odd")

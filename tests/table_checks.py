@@ -11,6 +11,11 @@ import os
 import duckdb
 
 
+def data_dir(name: str) -> str:
+    """A folder of tables under the test data."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck_over(path: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -8,12 +8,12 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-from conftest import data_dir
 from pyspark.sql import functions as F
 
 from mercato.operators.baskets import BASKET_PAIRS_SQL, basket_pairs, pairs_within
 from mercato.operators.demand import restock_plan
 from mercato.shop import Shop
+from table_checks import data_dir
 
 
 def demand(shop: Shop, first: dt.date, last: dt.date) -> dict[int, int]:
