@@ -175,8 +175,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     signed = pin(_signed(docs, words, percent))
     filled = signed.where("n > 0 AND doc_id IS NOT NULL")
-    first = filled.groupBy("digest").agg(F.min(F.struct("doc_id", "n", "keys")).alias("s"))
-    distinct = first.select(F.col("s.doc_id").alias("doc_id"), F.explode("s.keys").alias("key"))
+    first = filled.groupBy("digest").agg(F.min(F.struct("doc_id", "keys")).alias("s"))
+    distinct = first.select(F.col("s.doc_id").alias("doc_id"), F.explode("s.keys").alias("key")).repartition("key")
     leaders = distinct.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("members")).where("members > 1")
     tiles = pin(distinct.join(leaders.drop("members"), "key"))
 
@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     pairs = across.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     groups = components(links.union(_linked(pairs, sets, percent)), "a", "b")
 
-    classes = first.select("digest", F.col("s.doc_id").alias("node")).join(groups, "node", "left").select(
+    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("node")).join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"))
     return signed.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("digest")).alias("digest")).join(
         classes, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
