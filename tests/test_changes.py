@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.operators.changes import catalog, checkout, parties
+from mercato.operators.changes import catalog, checkout, interleaved, parties
 from mercato.operators.changes import orders as order_changes
 from mercato.operators.changes.keys import insert_missing
 from mercato.shop import Shop
@@ -116,6 +116,16 @@ def test_checkout_skips_refused_requests_when_using_stock(spark):
         ("payments", "INSERT"): 2, ("inventory", "UPDATE"): 4}
 
 
+def test_checkouts_alone_are_settled_by_one_replay(spark, monkeypatch):
+    shop = _tiny_shop(spark, [(1, 5)], [{"seq": seq, "product_id": 1, "quantity": 2, "customer_id": customer, "seller_id": 1}
+                                        for seq, customer in enumerate((1, 99, 1, 1), 1)])
+    replays, by_record = [], interleaved._by_record
+    monkeypatch.setattr(interleaved, "_by_record", lambda events: replays.append(1) or by_record(events))
+    told = interleaved.outcomes(interleaved.settle(shop).queue).collect()
+    assert {r.seq: r.reason for r in told} == {1: None, 2: "unknown_customer", 3: None, 4: "insufficient_stock"}
+    assert len(replays) == 1
+
+
 def test_checkout_fold_carries_stock_across_arrow_batches(spark, odd_shop, model):
     # Batches of three rows split most products' requests over several batches.
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
